@@ -58,14 +58,20 @@ def odd(data_dir) -> str:
     return str(data_dir / "odd")
 
 
-def normalize(v):
-    """Plain comparable Python values: UTC-naive times, floats, tuples."""
+def normalize(v, top: bool = True):
+    """Plain comparable Python values: UTC-naive times, floats, tuples.
+
+    A top-level row becomes a tuple of its values; nested structs and maps
+    become sorted ``(name, value)`` tuples, so both engines compare alike.
+    """
     if isinstance(v, Row):
-        return tuple(normalize(x) for x in v)
+        if top:
+            return tuple(normalize(x, False) for x in v)
+        return tuple(sorted((k, normalize(x, False)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
-        return tuple(sorted((normalize(k), normalize(x)) for k, x in v.items()))
+        return tuple(sorted((normalize(k, False), normalize(x, False)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        return tuple(normalize(x) for x in v)
+        return tuple(normalize(x, False) for x in v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -99,13 +105,13 @@ def close(a, b, rel=1e-9, abs_=1e-9) -> bool:
 
 def assert_same_rows(actual, expected, ordered: bool = False, rel: float = 1e-9):
     a = [normalize(r) for r in actual]
-    e = [normalize(r) for r in expected]
+    e = [tuple(normalize(x, False) for x in r) for r in expected]
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     if not ordered:
         a.sort(key=_sort_key)
         e.sort(key=_sort_key)
     for i, (x, y) in enumerate(zip(a, e)):
-        assert close(x, y, rel), f"row {i} differs:\n  spark:  {x}\n  duckdb: {y}"
+        assert close(x, y, rel), f"row {i} differs:\n  spark:  {str(x)[:600]}\n  duckdb: {str(y)[:600]}"
 
 
 def duck_rows(root: str, sql: str):
