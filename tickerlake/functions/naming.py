@@ -30,13 +30,66 @@ def last_segment(path) -> Column:
 
 
 def parent_dir(path) -> Column:
-    """The path without its last ``/`` segment."""
-    return F.regexp_extract(as_col(path), r"^(.*)/[^/]*$", 1)
+    """The path without its last ``/`` segment (empty when there is no ``/``)."""
+    p = as_col(path)
+    keep = F.length(p) - F.length(F.substring_index(p, "/", -1)) - 1
+    return F.when(F.instr(p, "/") > 0, F.substring(p, F.lit(1), keep)).otherwise(F.lit(""))
 
 
 def dir_name(path) -> Column:
-    """The segment just above the last one: a part file's snapshot directory."""
-    return F.regexp_extract(as_col(path), r"([^/]*)/[^/]*$", 1)
+    """The segment just above the last one: a part file's snapshot directory.
+
+    Plain string splits, not a regular expression: an unanchored pattern
+    would rescan the path from every position.
+    """
+    p = as_col(path)
+    return F.when(F.instr(p, "/") > 0, F.substring_index(F.substring_index(p, "/", -2), "/", 1)).otherwise(F.lit(""))
+
+
+def _history_parts(n: Column) -> tuple[Column, Column, Column, Column]:
+    """Kind, days text, symbol and minute stamp of a well-formed history name, cut by position."""
+    kind = F.substring_index(n, "_", 1)
+    days_text = F.substring_index(F.substring_index(n, "_", 2), "_", -1)
+    ext_len = F.length(F.substring_index(n, ".", -1))
+    # "<kind>_<days>_days_" is followed by the symbol; "_<yyyy-MM-dd_HH-mm>.<ext>" ends the name.
+    head = F.length(kind) + F.length(days_text) + F.lit(7)
+    stamp_start = F.length(n) - ext_len - F.lit(16)
+    stamp = F.substring(n, stamp_start, F.lit(16))
+    symbol = F.substring(n, head + 1, stamp_start - head - 2)
+    return kind, days_text, symbol, stamp
+
+
+def snapshot_minute(name, extensions: tuple[str, ...] = ("parquet", "csv")) -> Column:
+    """The minute a history name states; null unless the whole name is well-formed.
+
+    One regular-expression test validates the shape (case-sensitive), then
+    the stamp is parsed, so invalid dates and times are null too.
+    """
+    n = as_col(name)
+    pattern = HISTORY_NAME.replace("{ext}", "|".join(extensions))
+    stamp = _history_parts(n)[3]
+    return F.when(n.rlike(pattern), F.try_to_timestamp(stamp, F.lit(FILE_STAMP_FORMAT)))
+
+
+def snapshot_fields(name) -> dict[str, Column]:
+    """``kind``, ``days`` and ``symbol`` of a name already known to be well-formed."""
+    kind, days_text, symbol, _ = _history_parts(as_col(name))
+    return {"kind": kind, "days": days_text.try_cast("int"), "symbol": symbol}
+
+
+def with_history_identity(df, name: str = "name", extensions: tuple[str, ...] = ("parquet", "csv")):
+    """Add ``kind, days, symbol, snapshot_ts`` parsed from the ``name`` column.
+
+    The minute is computed once per row in its own projection; the other
+    fields are cheap positional cuts, nulled for ill-formed names.
+    """
+    df = df.withColumn("snapshot_ts", snapshot_minute(F.col(name), extensions))
+    ok = F.col("snapshot_ts").isNotNull()
+    return df.select(
+        *[c for c in df.columns if c != "snapshot_ts"],
+        *[F.when(ok, c).alias(k) for k, c in snapshot_fields(F.col(name)).items()],
+        "snapshot_ts",
+    )
 
 
 def parse_snapshot_name(name, extensions: tuple[str, ...] = ("parquet", "csv")) -> Column:
@@ -44,18 +97,14 @@ def parse_snapshot_name(name, extensions: tuple[str, ...] = ("parquet", "csv"))
 
     Returns a struct whose four fields are all null unless the name matches
     the pattern exactly (case-sensitive) and its date and time are valid.
+    For whole tables prefer :func:`with_history_identity`, which evaluates
+    the validity test once per row.
     """
     n = as_col(name)
-    pattern = HISTORY_NAME.replace("{ext}", "|".join(extensions))
-    stamp = F.regexp_extract(n, pattern, 4)
-    ts = F.when(n.rlike(pattern), F.try_to_timestamp(stamp, F.lit(FILE_STAMP_FORMAT)))
+    ts = snapshot_minute(n, extensions)
     ok = ts.isNotNull()
-    return F.struct(
-        F.when(ok, F.regexp_extract(n, pattern, 1)).alias("kind"),
-        F.when(ok, F.regexp_extract(n, pattern, 2).try_cast("int")).alias("days"),
-        F.when(ok, F.regexp_extract(n, pattern, 3)).alias("symbol"),
-        ts.alias("snapshot_ts"),
-    )
+    fields = snapshot_fields(n)
+    return F.struct(*[F.when(ok, c).alias(k) for k, c in fields.items()], ts.alias("snapshot_ts"))
 
 
 def snapshot_name(kind, days, symbol, ts, ext: str = "parquet") -> Column:

@@ -7,19 +7,18 @@ tables, and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.labels import HISTORY_PRICE, HISTORY_VOLUME
-from tickerlake.functions.naming import dir_name, last_segment, parent_dir, parse_snapshot_name
+from tickerlake.functions.naming import dir_name, last_segment, parent_dir, with_history_identity
 from tickerlake.operators import indicators as ind
-from tickerlake.operators.store import to_samples
-from tickerlake.sources.history import SNAPSHOT_ID, history, with_snapshot_names
+from tickerlake.sources.history import SNAPSHOT_ID, history
 from tickerlake.sources.tables import read_table
 
-# Window keys of per-snapshot indicators. ``kind`` is constant for prices but
-# keeps the window's distribution satisfied by the snapshot partitioning.
-PRICE_KEYS = ("kind", "symbol", "days", "snapshot_ts")
+# Window key of per-snapshot indicators: the snapshot directory name, which is
+# also how history rows are partitioned, so windows add no exchange.
+PRICE_KEYS = ("name",)
 FRAMES = {"4d": ind.PRECEDING_4D, "week": ind.PRECEDING_WEEK}
 
 
@@ -36,16 +35,8 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def parse_snapshot_names(spark: SparkSession, root: str) -> DataFrame:
     """Kind, days, symbol and minute of each distinct history file path (null when the name is off-pattern)."""
     paths = points(spark, root).select("file_path").distinct()
-    name = dir_name("file_path")
-    snap = parse_snapshot_name(name, ("parquet", "csv"))
-    return paths.select(
-        "file_path",
-        name.alias("name"),
-        snap["kind"].alias("kind"),
-        snap["days"].alias("days"),
-        snap["symbol"].alias("symbol"),
-        snap["snapshot_ts"].alias("snapshot_ts"),
-    )
+    named = with_history_identity(paths.select("file_path", dir_name("file_path").alias("name")), "name")
+    return named.select("file_path", "name", "kind", "days", "symbol", "snapshot_ts")
 
 
 def manifest(pts: DataFrame) -> DataFrame:
@@ -64,9 +55,14 @@ def file_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_index(pts: DataFrame) -> DataFrame:
-    """Distinct well-named snapshots with their row counts: ``kind, days, symbol, snapshot_ts, name, rows``."""
-    named = with_snapshot_names(pts).where(F.col("snapshot_ts").isNotNull())
-    return named.groupBy(*SNAPSHOT_ID, "name").agg(F.count(F.lit(1)).alias("rows"))
+    """Distinct well-named snapshots with their row counts: ``kind, days, symbol, snapshot_ts, name, rows``.
+
+    Rows are counted per directory name first (combined map-side), so each
+    distinct name is parsed once rather than once per row.
+    """
+    per_name = pts.groupBy(dir_name("file_path").alias("name")).agg(F.count(F.lit(1)).alias("rows"))
+    named = with_history_identity(per_name, "name", ("parquet",)).where(F.col("snapshot_ts").isNotNull())
+    return named.select(*SNAPSHOT_ID, "name", "rows")
 
 
 def latest_snapshot_index(pts: DataFrame) -> DataFrame:
@@ -97,7 +93,7 @@ def run_completeness(spark: SparkSession, root: str) -> DataFrame:
     expected = asset_symbols.select((F.count(F.lit(1)) * 2).alias("e")).scalar()
     universe = asset_symbols.select(F.sort_array(F.collect_list("symbol")).alias("u")).scalar()
 
-    snaps = with_snapshot_names(pts).where(F.col("snapshot_ts").isNotNull()).select("snapshot_ts", "kind", "symbol").distinct()
+    snaps = snapshot_index(pts).select("snapshot_ts", "kind", "symbol").distinct()
     flagged = snaps.join(asset_symbols.withColumn("known", F.lit(True)), "symbol", "left").fillna(False, ["known"])
     per_symbol = flagged.groupBy("snapshot_ts", "symbol", "known").agg(F.count(F.lit(1)).alias("kinds"))
     per_run = per_symbol.groupBy("snapshot_ts").agg(
@@ -115,9 +111,9 @@ def run_completeness(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def history_prices(pts: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
-    h = history(pts, kinds=("price",), snapshots=snapshots)
-    return h.select("kind", "symbol", "days", "snapshot_ts", "ts_ms", F.col("value").alias("price"))
+def history_prices(pts: DataFrame) -> DataFrame:
+    h = history(pts, kinds=("price",))
+    return h.select("name", "kind", "symbol", "days", "snapshot_ts", "ts_ms", F.col("value").alias("price"))
 
 
 _OUT = ("symbol", "days", "snapshot_ts", "ts_ms", "price")
@@ -162,9 +158,9 @@ BACKFILL_COLUMNS = [
 ]
 
 
-def indicator_frame(prices: DataFrame, order: tuple[str, ...] = ("ts_ms",)) -> DataFrame:
+def indicator_frame(prices: DataFrame, order: tuple[str, ...] = ("ts_ms",), keys=PRICE_KEYS) -> DataFrame:
     """Both frames' mean, deviation and bands for every price point, in one window pass."""
-    return ind.bollinger_frames(prices, "price", PRICE_KEYS, order, FRAMES)
+    return ind.bollinger_frames(prices, "price", keys, order, FRAMES)
 
 
 def backfill_indicators(spark: SparkSession, root: str) -> DataFrame:
@@ -184,33 +180,49 @@ INDICATOR_METRICS = {
 }
 
 
-def indicator_samples(prices: DataFrame, volumes: DataFrame, order: tuple[str, ...] = ("ts_ms",)) -> DataFrame:
+def indicator_samples(hist: DataFrame, order: tuple[str, ...] = ("ts_ms",), keys=PRICE_KEYS) -> DataFrame:
     """Store samples ``metric, symbol, ts_s, value`` of price, volume, means and bands.
 
-    ``prices`` holds one snapshot per symbol (``kind, symbol, days,
-    snapshot_ts`` plus the ``order`` columns and ``price``); ``volumes`` holds
-    ``symbol``, the ``order`` columns and ``value``. Null values are dropped;
-    per ``(metric, symbol, ts_s)`` the first row by ``order`` wins.
+    ``hist`` holds one price and one volume snapshot per symbol, with columns
+    ``kind, symbol, value``, the snapshot ``keys`` and the ``order`` columns
+    (``ts_ms`` first). Price rows give the price and the six indicator
+    series, volume rows the volume series. Null values are dropped; per
+    ``(metric, symbol, ts_s)`` the first non-null value by ``order`` wins.
+
+    Everything runs inside the per-snapshot partitioning: the indicator
+    window and the per-second pick share one sort, and only the history
+    deduplication shuffles.
     """
     order = tuple(order)
-    wide = indicator_frame(prices, order)
-    price_long = to_samples(wide, ["symbol", *order], INDICATOR_METRICS)
-    vol_long = volumes.select("symbol", *order, F.lit(HISTORY_VOLUME).alias("metric"), F.col("value"))
-    long = price_long.unionByName(vol_long).where(F.col("value").isNotNull())
-    long = long.withColumn("ts_s", F.floor(F.col("ts_ms") / 1000).cast("bigint"))
-    first = F.min_by("value", F.struct(*order))
-    return long.groupBy("metric", "symbol", "ts_s").agg(first.alias("value"))
+    keys = list(keys)
+    price = F.when(F.col("kind") == "price", F.col("value"))
+    wide = ind.bollinger_frames(hist.withColumn("price", price), "price", keys, order, FRAMES)
+    wide = wide.withColumn("ts_s", F.floor(F.col("ts_ms") / 1000).cast("bigint"))
+    per_second = Window.partitionBy(*keys, "kind", "ts_s").orderBy(*order)
+    whole = per_second.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {"value": "value", **{c: c for c in INDICATOR_METRICS if c != "price"}}
+    firsts = [F.first(c, ignorenulls=True).over(whole).alias(c) for c in columns]
+    picked = wide.select(
+        "kind", "symbol", "ts_s", F.row_number().over(per_second).alias("_rn"), *firsts
+    ).where(F.col("_rn") == 1)
+    is_price = F.col("kind") == "price"
+    entries = [F.struct(F.lit(HISTORY_PRICE).alias("metric"), F.when(is_price, F.col("value")).alias("value"))]
+    entries += [
+        F.struct(F.lit(metric).alias("metric"), F.when(is_price, F.col(c)).alias("value"))
+        for c, metric in INDICATOR_METRICS.items()
+        if c != "price"
+    ]
+    entries.append(F.struct(F.lit(HISTORY_VOLUME).alias("metric"), F.when(~is_price, F.col("value")).alias("value")))
+    long = picked.select("symbol", "ts_s", F.explode(F.array(*entries)).alias("_s"))
+    return long.select(F.col("_s.metric").alias("metric"), "symbol", "ts_s", F.col("_s.value").alias("value")).where(
+        F.col("value").isNotNull()
+    )
 
 
 def refresh_samples(pts: DataFrame) -> DataFrame:
     """From each symbol's newest price and volume snapshot, the samples to publish."""
-    latest = latest_snapshot_index(pts).select(*SNAPSHOT_ID)
-    hist = history(pts, snapshots=latest)
-    prices = hist.where(F.col("kind") == "price").select(
-        "kind", "symbol", "days", "snapshot_ts", "ts_ms", F.col("value").alias("price")
-    )
-    volumes = hist.where(F.col("kind") == "volume").select("symbol", "ts_ms", "value")
-    return indicator_samples(prices, volumes)
+    latest = latest_snapshot_index(pts).select("name")
+    return indicator_samples(history(pts, names=latest))
 
 
 def refresh_indicators(spark: SparkSession, root: str) -> DataFrame:

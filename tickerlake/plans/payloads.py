@@ -95,14 +95,15 @@ def latest_payload_per_symbol(payloads: DataFrame, assets: DataFrame) -> DataFra
 
 
 def refresh_samples_from_payloads(payloads: DataFrame, assets: DataFrame) -> DataFrame:
-    """Store samples of price, volume, means and bands from each symbol's latest payload."""
+    """Store samples of price, volume, means and bands from each symbol's latest payload.
+
+    Pairs are ordered by time, then list position. The exploded pairs are
+    partitioned per snapshot once, which the indicator windows reuse.
+    """
     latest = latest_payload_per_symbol(payloads, assets)
     rows = P.explode_market_chart(latest, keep=("symbol", "snapshot_ts"))
-    prices = rows.where(F.col("kind") == "price").select(
-        "kind", "symbol", F.lit(REQUESTED_DAYS).alias("days"), "snapshot_ts", "ts_ms", "seq", F.col("value").alias("price")
-    )
-    volumes = rows.where(F.col("kind") == "volume").select("symbol", "ts_ms", "seq", "value")
-    return indicator_samples(prices, volumes, order=("ts_ms", "seq"))
+    hist = rows.select("kind", "symbol", "snapshot_ts", "ts_ms", "seq", "value").repartition("symbol", "kind")
+    return indicator_samples(hist, order=("ts_ms", "seq"), keys=("symbol", "kind"))
 
 
 def hourly_history_refresh(spark: SparkSession, root: str) -> DataFrame:

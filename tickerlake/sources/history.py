@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.functions.naming import dir_name, parent_dir, parse_snapshot_name
+from tickerlake.functions.naming import dir_name, parent_dir, with_history_identity
 from tickerlake.functions.numbers import millis_to_seconds
 from tickerlake.session import ensure_utc
 
@@ -45,55 +45,46 @@ def read_parquet_snapshots(spark: SparkSession, paths: Sequence[str]) -> DataFra
 
 def with_snapshot_names(points: DataFrame, extensions: Sequence[str] = ("parquet",)) -> DataFrame:
     """Add ``dir_path``, ``name`` and the parsed ``kind, days, symbol, snapshot_ts``."""
-    snap = parse_snapshot_name(dir_name("file_path"), tuple(extensions))
-    return points.select(
-        "*",
-        parent_dir("file_path").alias("dir_path"),
-        dir_name("file_path").alias("name"),
-        snap["kind"].alias("kind"),
-        snap["days"].alias("days"),
-        snap["symbol"].alias("symbol"),
-        snap["snapshot_ts"].alias("snapshot_ts"),
-    )
+    named = points.select("*", parent_dir("file_path").alias("dir_path"), dir_name("file_path").alias("name"))
+    return with_history_identity(named, "name", tuple(extensions))
 
 
 def history(
     points: DataFrame,
     kinds: Sequence[str] = ("price", "volume"),
     extensions: Sequence[str] = ("parquet",),
-    snapshots: DataFrame | None = None,
+    names: DataFrame | None = None,
 ) -> DataFrame:
     """One typed row per snapshot and timestamp.
 
-    Columns ``kind, days, symbol, snapshot_ts, ts_ms, ts_s, value``. Files
-    whose directory name does not follow the pattern are skipped. Copies of
-    a timestamp inside one snapshot (repeated rows, split part files) reduce
-    to the smallest non-null value.
-
-    The rows are hash-partitioned by ``(symbol, days, snapshot_ts)``, which
-    is also the partitioning that per-snapshot windows need, so deduplication
-    and indicators share one shuffle. A snapshot holds at most a few thousand
-    points, so no partition grows with the history.
+    Columns ``name, kind, days, symbol, snapshot_ts, ts_ms, ts_s, value``,
+    where ``name`` is the snapshot directory. Files whose directory name does
+    not follow the pattern are skipped. Copies of a timestamp inside one
+    snapshot (repeated rows, split part files) reduce to the smallest
+    non-null value.
+
+    Plan: rows are hash-partitioned by the directory name (a cheap string
+    cut) in one shuffle; deduplication, name parsing and any per-snapshot
+    window then run inside that partitioning, in parallel, without another
+    exchange. A snapshot holds at most a few thousand points, so no
+    partition grows with the history, and a hot asset's many snapshots
+    spread over all tasks.
+
+    ``names`` (a column ``name``) optionally restricts the read to those
+    snapshots before the shuffle.
     """
-    snap = parse_snapshot_name(dir_name("file_path"), tuple(extensions))
+    named = points.select(dir_name("file_path").alias("name"), F.col("timestamp").alias("ts_ms"), "price", "volume")
+    kind = F.substring_index(F.col("name"), "_", 1)
+    named = named.where(kind.isin(*kinds))
     if tuple(kinds) == ("price",):
         value = F.col("price")
     elif tuple(kinds) == ("volume",):
         value = F.col("volume")
     else:
-        value = F.when(snap["kind"] == "price", F.col("price")).otherwise(F.col("volume"))
-    df = points.select(
-        snap["kind"].alias("kind"),
-        snap["days"].alias("days"),
-        snap["symbol"].alias("symbol"),
-        snap["snapshot_ts"].alias("snapshot_ts"),
-        F.col("timestamp").alias("ts_ms"),
-        value.alias("value"),
-    ).where(F.col("snapshot_ts").isNotNull() & F.col("kind").isin(*kinds))
-    if snapshots is not None:
-        df = df.join(snapshots.select(*SNAPSHOT_ID), list(SNAPSHOT_ID), "left_semi")
-    df = df.repartition("symbol", "days", "snapshot_ts")
-    return df.groupBy(*SNAPSHOT_ID, "ts_ms").agg(F.min("value").alias("value")).withColumn(
-        "ts_s", millis_to_seconds("ts_ms")
-    )
-
+        value = F.when(kind == "price", F.col("price")).otherwise(F.col("volume"))
+    named = named.select("name", "ts_ms", value.alias("value"))
+    if names is not None:
+        named = named.join(names.select("name").distinct(), "name", "left_semi")
+    deduped = named.repartition("name").groupBy("name", "ts_ms").agg(F.min("value").alias("value"))
+    parsed = with_history_identity(deduped, "name", tuple(extensions)).where(F.col("snapshot_ts").isNotNull())
+    return parsed.select("name", *SNAPSHOT_ID, "ts_ms", millis_to_seconds("ts_ms").alias("ts_s"), "value")
