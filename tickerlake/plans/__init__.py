@@ -1,0 +1 @@
+"""One function per job, taking ``(spark, root)`` and returning a DataFrame."""

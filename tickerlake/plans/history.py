@@ -228,3 +228,27 @@ def refresh_samples(pts: DataFrame) -> DataFrame:
 def refresh_indicators(spark: SparkSession, root: str) -> DataFrame:
     """Hourly: price, volume, mean and band series from each symbol's newest snapshots."""
     return refresh_samples(points(spark, root)).select("metric", "symbol", "ts_s", "value")
+
+
+WEEKLY_FILE_COLUMNS = ("name", "kind", "symbol", "snapshot_ts", "ts_ms", "ts_s", "value", "ma_week", "upper_week", "lower_week")
+
+
+def weekly_indicator_files(pts: DataFrame) -> DataFrame:
+    """Per landed history file: points with the weekly mean and bands (price files only).
+
+    Volume files pass through with null indicators. Windows run per
+    snapshot inside the partitioning :func:`history` already made.
+    """
+    hist = history(pts).withColumn("price", F.when(F.col("kind") == "price", F.col("value")))
+    w = ind.bollinger(hist, "price", PRICE_KEYS, ("ts_ms",), ind.PRECEDING_WEEK, names=("ma_week", "sd_week", "upper_week", "lower_week"))
+    is_price = F.col("kind") == "price"
+    return w.select(
+        "name",
+        "kind",
+        "symbol",
+        "snapshot_ts",
+        "ts_ms",
+        "ts_s",
+        "value",
+        *[F.when(is_price, F.col(c)).alias(c) for c in ("ma_week", "upper_week", "lower_week")],
+    )

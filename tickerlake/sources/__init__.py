@@ -1,0 +1 @@
+"""Readers and decoders of the landed tables, payloads, pages and feed lines."""

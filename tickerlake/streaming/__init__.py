@@ -1,0 +1 @@
+"""Checkpointed Structured Streaming jobs sharing the batch transforms."""
