@@ -121,3 +121,26 @@ def align_price_volume(spark: SparkSession, root: str, layer: str = "90_DAYS") -
         raise ValueError(f"unknown layer {layer!r}; expected '90_DAYS' or 'LIVE'")
     out = on_price_axis(_writes(spark, root), f"{layer}_PRICE", {"volume": f"{layer}_VOLUME"})
     return out.select("symbol", "ts_s", F.col("_base").alias("price"), "volume")
+
+
+EXPORT_SCHEMA = "key string, ts_s bigint, value double"
+
+
+def export_samples(spark: SparkSession, root: str, batch_size: int = 1000, folder: str | None = None) -> DataFrame:
+    """Hand every deduplicated store sample to a time-series writer in batches of at most ``batch_size``.
+
+    The writer here is the file-backed :class:`~tickerlake.sinks.store.JsonLinesWriter`
+    (one JSON-lines file per batch) under ``folder``, by default a fresh
+    folder below the shared checkpoint root. The export runs once; the
+    returned rows are the triples the writer received, read back from its
+    files.
+    """
+    from tickerlake.session import job_folder
+    from tickerlake.sinks.store import JsonLinesWriter
+    from tickerlake.sinks.store import export_samples as export
+
+    target = folder or job_folder(spark, "export")
+    local = target.removeprefix("file:")
+    samples = S.first_writes(_writes(spark, root)).select("key", "ts_s", "value")
+    export(samples, lambda pid: JsonLinesWriter(local, pid), batch_size).write.format("noop").mode("overwrite").save()
+    return spark.read.schema(EXPORT_SCHEMA).option("pathGlobFilter", "*.jsonl").json(target)
