@@ -87,7 +87,7 @@ def forecast_prices(prices: DataFrame, fit_seconds: int = FIT_SECONDS, horizon_h
     steps = model.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("horizon_h"))
     h = F.col("horizon_h").cast("double")
     center = F.col("intercept") + F.col("slope") * h
-    spread = F.lit(BAND_SIGMAS) * F.col("sigma") * F.sqrt(
+    half_width = F.lit(BAND_SIGMAS) * F.col("sigma") * F.sqrt(
         F.lit(1.0) + F.lit(1.0) / F.col("n") + (h - F.col("xbar")) ** 2 / F.col("sxx")
     )
     return steps.select(
@@ -95,8 +95,8 @@ def forecast_prices(prices: DataFrame, fit_seconds: int = FIT_SECONDS, horizon_h
         F.col("horizon_h").cast("int").alias("horizon_h"),
         (F.col("last_ts") + F.col("horizon_h") * HOUR).alias("ts_s"),
         F.exp(center).alias("forecast"),
-        F.exp(center - spread).alias("lower"),
-        F.exp(center + spread).alias("upper"),
+        F.exp(center - half_width).alias("lower"),
+        F.exp(center + half_width).alias("upper"),
         (F.exp(F.col("slope")) - 1).alias("hourly_drift"),
         F.col("n").cast("bigint").alias("n_points"),
     )

@@ -61,7 +61,10 @@ def snapshot_index(pts: DataFrame) -> DataFrame:
     distinct name is parsed once rather than once per row.
     """
     per_name = pts.groupBy(dir_name("file_path").alias("name")).agg(F.count(F.lit(1)).alias("rows"))
-    named = with_history_identity(per_name, "name", ("parquet",)).where(F.col("snapshot_ts").isNotNull())
+    named = with_history_identity(per_name, "name", ("parquet",))
+    # The test also reads the aggregate ``rows``, so the optimizer keeps it above
+    # the aggregation: names are checked once each, not once per row.
+    named = named.where(F.when(F.col("rows") > 0, F.col("snapshot_ts")).isNotNull())
     return named.select(*SNAPSHOT_ID, "name", "rows")
 
 

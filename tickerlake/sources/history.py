@@ -85,6 +85,11 @@ def history(
     named = named.select("name", "ts_ms", value.alias("value"))
     if names is not None:
         named = named.join(names.select("name").distinct(), "name", "left_semi")
-    deduped = named.repartition("name").groupBy("name", "ts_ms").agg(F.min("value").alias("value"))
-    parsed = with_history_identity(deduped, "name", tuple(extensions)).where(F.col("snapshot_ts").isNotNull())
+    deduped = named.repartition("name").groupBy("name", "ts_ms").agg(
+        F.min("value").alias("value"), F.count(F.lit(1)).alias("_copies")
+    )
+    parsed = with_history_identity(deduped, "name", tuple(extensions))
+    # Reading the aggregate ``_copies`` keeps the name test above the
+    # aggregation, where it runs on deduplicated rows in parallel tasks.
+    parsed = parsed.where(F.when(F.col("_copies") > 0, F.col("snapshot_ts")).isNotNull())
     return parsed.select("name", *SNAPSHOT_ID, "ts_ms", millis_to_seconds("ts_ms").alias("ts_s"), "value")
