@@ -43,6 +43,41 @@ def read_parquet_snapshots(spark: SparkSession, paths: Sequence[str]) -> DataFra
     )
 
 
+def read_csv_snapshots(spark: SparkSession, paths: Sequence[str], schema: str = "timestamp bigint, price double, volume double") -> DataFrame:
+    """Read CSV snapshot files (header row) into the ``snapshot_points`` shape."""
+    ensure_utc(spark)
+    df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(list(paths))
+    for c in ("price", "volume"):
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast("double"))
+    return df.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("file_modified"),
+        F.col("timestamp").cast("bigint").alias("timestamp"),
+        F.col("price").cast("double").alias("price"),
+        F.col("volume").cast("double").alias("volume"),
+    )
+
+
+def list_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` with its modification time, grouped into snapshot directories.
+
+    Uses the ``binaryFile`` source selecting only path and modification time,
+    so file contents are never read. Returns ``dir_path, name, part_files,
+    modified``.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path", F.col("modificationTime").alias("modified"))
+    )
+    files = files.where(~F.substring_index("path", "/", -1).startswith("_") & ~F.substring_index("path", "/", -1).startswith("."))
+    return files.groupBy(parent_dir("path").alias("dir_path")).agg(
+        F.count(F.lit(1)).alias("part_files"), F.max("modified").alias("modified")
+    ).select("dir_path", F.substring_index("dir_path", "/", -1).alias("name"), "part_files", "modified")
+
+
 def with_snapshot_names(points: DataFrame, extensions: Sequence[str] = ("parquet",)) -> DataFrame:
     """Add ``dir_path``, ``name`` and the parsed ``kind, days, symbol, snapshot_ts``."""
     named = points.select("*", parent_dir("file_path").alias("dir_path"), dir_name("file_path").alias("name"))

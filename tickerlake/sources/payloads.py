@@ -103,3 +103,8 @@ def latest_payload_per_snapshot(labelled: DataFrame) -> DataFrame:
         F.col("_p.snapshot_ts").alias("fetched_at"),
         F.col("_p.body").alias("body"),
     )
+
+
+def read_payload_documents(spark, path: str) -> DataFrame:
+    """Read saved payload files, each one multi-line JSON document, as nested rows (schema inferred)."""
+    return spark.read.option("multiLine", True).json(path)
