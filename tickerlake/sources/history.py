@@ -128,3 +128,16 @@ def history(
     # aggregation, where it runs on deduplicated rows in parallel tasks.
     parsed = parsed.where(F.when(F.col("_copies") > 0, F.col("snapshot_ts")).isNotNull())
     return parsed.select("name", *SNAPSHOT_ID, "ts_ms", millis_to_seconds("ts_ms").alias("ts_s"), "value")
+
+
+def read_landed_history(spark: SparkSession, root: str) -> DataFrame:
+    """Read snapshots landed by :func:`tickerlake.sinks.snapshots.write_parquet_snapshot`.
+
+    Returns ``kind, symbol, snapshot_ts, seq, ts_ms, value``; the partition
+    columns ``snapshot``, ``kind`` and ``symbol`` are read as strings (no type
+    inference), and filters on them prune directories.
+    """
+    ensure_utc(spark)
+    schema = "seq bigint, ts_ms bigint, value double, snapshot_ts timestamp, snapshot string, kind string, symbol string"
+    df = spark.read.schema(schema).parquet(root)
+    return df.select("kind", "symbol", "snapshot_ts", "seq", "ts_ms", "value")
