@@ -141,3 +141,27 @@ def test_labels(spark):
 def test_point_json(spark):
     df = spark.createDataFrame([([(1726101060, 57123.45), (1726101120, 57140.0)],)], "p array<struct<ts_s:bigint,value:double>>")
     assert df.select(encode_points("p")).first()[0] == "[[1726101060,57123.45],[1726101120,57140.0]]"
+
+
+def test_frame_helpers(spark):
+    from tickerlake.plans.history import expected_snapshot_count
+    from tickerlake.plans.loads import keep_target_minute, split_fact_dimension
+    from tickerlake.sources.history import route_by_kind
+    from tickerlake.sources.tables import conform_columns, union_snapshots
+
+    raw = spark.createDataFrame([(1, 2.0)], "_1 bigint, _2 double")
+    assert conform_columns(raw, {"_1": "timestamp", "_2": "price"}).columns == ["timestamp", "price"]
+    a = spark.createDataFrame([(1,)], "x int")
+    assert union_snapshots([a, a, a]).count() == 3
+    hist = spark.createDataFrame([("price", "A", 1, 5.0), ("volume", "A", 1, 7.0)], "kind string, symbol string, ts_ms bigint, value double")
+    prices, volumes = route_by_kind(hist)
+    assert prices.columns == ["symbol", "ts_ms", "price"] and volumes.first().volume == 7.0
+    assets = spark.createDataFrame([("a", "X", "A"), ("b", "Y", "A"), ("c", None, None), ("d", "Z", "B")], "asset_id string, name string, symbol string")
+    assert expected_snapshot_count(assets).first().expected == 4
+    quotes = spark.createDataFrame(
+        [(dt.datetime(2024, 9, 12, 0, 31, 5), "A", "Alpha"), (dt.datetime(2024, 9, 12, 0, 32, 5), "B", "Beta")],
+        "ts timestamp, symbol string, name string",
+    )
+    assert [r.symbol for r in keep_target_minute(quotes, "2024-09-12 00:31:00").collect()] == ["A"]
+    facts, dims = split_fact_dimension(quotes)
+    assert facts.columns == ["symbol", "ts"] and dims.columns == ["symbol", "name"]

@@ -88,12 +88,18 @@ def latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return latest_snapshot_index(points(spark, root))
 
 
+def expected_snapshot_count(assets: DataFrame) -> DataFrame:
+    """Snapshots a complete run writes: a price and a volume file per listed symbol (one row, ``expected``)."""
+    listed = assets.where(F.col("symbol").isNotNull()).select("symbol").distinct()
+    return listed.agg((F.count(F.lit(1)) * 2).alias("expected"))
+
+
 def run_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Per run (snapshots sharing one minute): expected, present and extra snapshots, missing assets."""
     pts = points(spark, root)
     assets = read_table(spark, root, "assets").where(F.col("symbol").isNotNull())
     asset_symbols = assets.select("symbol").distinct()
-    expected = asset_symbols.select((F.count(F.lit(1)) * 2).alias("e")).scalar()
+    expected = expected_snapshot_count(assets).scalar()
     universe = asset_symbols.select(F.sort_array(F.collect_list("symbol")).alias("u")).scalar()
 
     snaps = snapshot_index(pts).select("snapshot_ts", "kind", "symbol").distinct()

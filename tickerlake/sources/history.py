@@ -141,3 +141,15 @@ def read_landed_history(spark: SparkSession, root: str) -> DataFrame:
     schema = "seq bigint, ts_ms bigint, value double, snapshot_ts timestamp, snapshot string, kind string, symbol string"
     df = spark.read.schema(schema).parquet(root)
     return df.select("kind", "symbol", "snapshot_ts", "seq", "ts_ms", "value")
+
+
+def route_by_kind(hist: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split history rows into price rows (``price``) and volume rows (``volume``).
+
+    Price rows go on to the indicators; volume rows pass through as
+    ``(timestamp, volume)`` points.
+    """
+    cols = [c for c in hist.columns if c not in ("kind", "value")]
+    prices = hist.where(F.col("kind") == "price").select(*cols, F.col("value").alias("price"))
+    volumes = hist.where(F.col("kind") == "volume").select(*cols, F.col("value").alias("volume"))
+    return prices, volumes

@@ -72,3 +72,22 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def conform_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns (``_1, _2`` to ``timestamp, price``; ``crypto_symbol`` to ``symbol``)."""
+    return df.withColumnsRenamed(mapping)
+
+
+def union_snapshots(frames: list[DataFrame]) -> DataFrame:
+    """Stack snapshot frames by column name, duplicates kept (``UNION ALL``).
+
+    When the frames are files, one multi-path read is cheaper; this is for
+    frames that are already DataFrames.
+    """
+    if not frames:
+        raise ValueError("no frames to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
