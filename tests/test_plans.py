@@ -64,3 +64,10 @@ def test_snapshot_readers_round_trip(spark, sf001, tmp_path):
     assert {r.name for r in listing} == {p.split("/")[-2] for p in pts["file_path"]}
     assert read_parquet_snapshots(spark, [f"{files}/*/*.parquet"]).count() == len(pts)
     assert read_csv_snapshots(spark, [f"{files}/*/*.csv"]).count() == len(pts)
+
+
+def test_chunked_window_shuffles_full_rows_once(spark, sf001):
+    df = loads.short_moving_avgs(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in final

@@ -135,16 +135,25 @@ def chunked_trailing(
     chunk: Column,
     preceding: int,
     outputs: Callable[[Callable[[int], object]], dict[str, Column]],
+    dedupe: bool = False,
 ) -> DataFrame:
     """Trailing-row window functions over keys of any size.
 
     ``chunk`` must be non-decreasing along ``order`` within a key (a day or
     hour of the ordering time). Each key's rows are cut into chunks; every
     chunk receives, as read-only halo rows, the ``preceding`` rows that come
-    before its first row (which may span several earlier chunks). The window
-    then runs per ``(key, chunk)``, and halo rows are dropped. A row is copied
-    into at most ``preceding`` later chunks, so the extra volume is bounded by
-    ``preceding`` rows per chunk.
+    before its first row (which may span several earlier chunks). The
+    window then runs per ``(key, chunk)`` and halo rows are dropped, so the
+    result equals one window over the whole key.
+
+    Plan: the rows are shuffled once by ``(key, chunk)``. The halo comes
+    from the last ``preceding`` rows of every chunk only (a small set): in
+    one window over those candidates, the first candidate of each chunk
+    collects the ``preceding`` candidates before it, which are exactly the
+    rows before the chunk. Halo rows are shuffled to their chunk and
+    unioned with the already partitioned rows, so the final window adds no
+    exchange of the full data. ``dedupe`` drops exact repeated rows inside
+    the same shuffle.
 
     ``outputs`` receives a function ``w(n)`` giving the window of the row and
     ``n <= preceding`` rows before it, and returns the columns to add.
@@ -152,30 +161,28 @@ def chunked_trailing(
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
     part = keys + ["_chunk"]
-    base = df.withColumn("_chunk", chunk)
-
-    # Rows after each row within its chunk, and chunk sizes.
-    base = base.repartition(*[F.col(c) for c in part])
-    rank_w = Window.partitionBy(*part).orderBy(*[c.desc() for c in order_cols])
-    base = base.withColumn("_after", F.row_number().over(rank_w) - 1)
-
-    counts = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
-    chunk_w = Window.partitionBy(*keys).orderBy("_chunk")
-    counts = counts.withColumn("_cum", F.sum("_n").over(chunk_w.rowsBetween(Window.unboundedPreceding, 0)))
-    counts = counts.withColumn("_before", F.col("_cum") - F.col("_n"))
-    following = F.collect_list(F.struct(F.col("_chunk").alias("chunk"), F.col("_before").alias("before"))).over(
-        chunk_w.rowsBetween(1, preceding)
-    )
-    counts = counts.select(*part, "_cum", following.alias("_next"))
-
+    base = df.withColumn("_chunk", chunk).repartition(*[F.col(c) for c in part])
+    if dedupe:
+        base = base.dropDuplicates()
+    cols = list(base.columns)
+
+    # The last ``preceding`` rows of each chunk are the only possible halo rows.
+    from_end = Window.partitionBy(*part).orderBy(*[c.desc() for c in order_cols])
+    candidates = base.withColumn("_after", F.row_number().over(from_end) - 1).where(F.col("_after") < preceding)
+    along = Window.partitionBy(*keys).orderBy("_chunk", *order_cols)
+    before = F.collect_list(F.struct(*[F.col(c) for c in cols])).over(along.rowsBetween(-preceding, -1))
+    previous_chunk = F.lag("_chunk").over(along)
+    heads = candidates.select(
+        F.col("_chunk").alias("_target"),
+        before.alias("_before"),
+        (previous_chunk.isNull() | (previous_chunk != F.col("_chunk"))).alias("_first"),
+    ).where(F.col("_first"))
     halo = (
-        base.where(F.col("_after") < preceding)
-        .join(counts, part, "inner")
-        .select("*", F.explode("_next").alias("_to"))
-        .where(F.col("_after") + F.col("_to.before") - F.col("_cum") < preceding)
-        .withColumn("_chunk", F.col("_to.chunk"))
-        .drop("_next", "_to", "_cum")
+        heads.select("_target", F.explode("_before").alias("_r"))
+        .select(*[F.col(f"_r.{c}").alias(c) for c in cols if c != "_chunk"], F.col("_target").alias("_chunk"))
+        .select(*cols)
         .withColumn("_halo", F.lit(True))
+        .repartition(*[F.col(c) for c in part])
     )
     rows = base.withColumn("_halo", F.lit(False)).unionByName(halo)
 
@@ -186,9 +193,8 @@ def chunked_trailing(
             raise ValueError(f"frame of {n} preceding rows exceeds the halo of {preceding}")
         return win.rowsBetween(-n, Window.currentRow)
 
-    return rows.select("*", *[c.alias(name) for name, c in outputs(w).items()]).where(~F.col("_halo")).drop(
-        "_chunk", "_after", "_halo"
-    )
+    out = rows.select("*", *[c.alias(name) for name, c in outputs(w).items()])
+    return out.where(~F.col("_halo")).drop("_chunk", "_halo")
 
 
 def short_moving_avgs(
@@ -198,6 +204,7 @@ def short_moving_avgs(
     chunk: Column | None = None,
     value: str = "price",
     preceding: Sequence[int] = SHORT_PRECEDING,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Means over 6, 11 and 31 rows per key (``ma_5``, ``ma_10``, ``ma_30``).
 
@@ -213,4 +220,5 @@ def short_moving_avgs(
         chunk,
         longest,
         lambda w: {f"ma_{n}": F.avg(value).over(w(n)) for n in preceding},
+        dedupe=dedupe,
     )
