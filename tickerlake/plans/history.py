@@ -189,6 +189,26 @@ INDICATOR_METRICS = {
 }
 
 
+def _first_per_second(df: DataFrame, keys: list[str], order: tuple[str, ...], columns: list[str]) -> DataFrame:
+    """Per ``(keys, ts_s)`` the first non-null value of each column by ``order``.
+
+    Runs inside the snapshot partitioning (the keys include it), so it only
+    sorts, never shuffles.
+    """
+    per_second = Window.partitionBy(*keys, "ts_s").orderBy(*order)
+    whole = per_second.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    firsts = [F.first(c, ignorenulls=True).over(whole).alias(c) for c in columns]
+    return df.select("symbol", "ts_s", F.row_number().over(per_second).alias("_rn"), *firsts).where(F.col("_rn") == 1)
+
+
+def _long(df: DataFrame, metrics: dict[str, str]) -> DataFrame:
+    entries = [F.struct(F.lit(m).alias("metric"), F.col(c).alias("value")) for c, m in metrics.items()]
+    long = df.select("symbol", "ts_s", F.explode(F.array(*entries)).alias("_s"))
+    return long.select(F.col("_s.metric").alias("metric"), "symbol", "ts_s", F.col("_s.value").alias("value")).where(
+        F.col("value").isNotNull()
+    )
+
+
 def indicator_samples(hist: DataFrame, order: tuple[str, ...] = ("ts_ms",), keys=PRICE_KEYS) -> DataFrame:
     """Store samples ``metric, symbol, ts_s, value`` of price, volume, means and bands.
 
@@ -198,34 +218,21 @@ def indicator_samples(hist: DataFrame, order: tuple[str, ...] = ("ts_ms",), keys
     series, volume rows the volume series. Null values are dropped; per
     ``(metric, symbol, ts_s)`` the first non-null value by ``order`` wins.
 
-    Everything runs inside the per-snapshot partitioning: the indicator
-    window and the per-second pick share one sort, and only the history
-    deduplication shuffles.
+    Price and volume rows split after the history shuffle and both branches
+    reuse it; the indicator windows run over price rows only, and every
+    window (frames and the per-second pick) stays inside the snapshot
+    partitioning.
     """
     order = tuple(order)
     keys = list(keys)
-    price = F.when(F.col("kind") == "price", F.col("value"))
-    wide = ind.bollinger_frames(hist.withColumn("price", price), "price", keys, order, FRAMES)
-    wide = wide.withColumn("ts_s", F.floor(F.col("ts_ms") / 1000).cast("bigint"))
-    per_second = Window.partitionBy(*keys, "kind", "ts_s").orderBy(*order)
-    whole = per_second.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    columns = {"value": "value", **{c: c for c in INDICATOR_METRICS if c != "price"}}
-    firsts = [F.first(c, ignorenulls=True).over(whole).alias(c) for c in columns]
-    picked = wide.select(
-        "kind", "symbol", "ts_s", F.row_number().over(per_second).alias("_rn"), *firsts
-    ).where(F.col("_rn") == 1)
-    is_price = F.col("kind") == "price"
-    entries = [F.struct(F.lit(HISTORY_PRICE).alias("metric"), F.when(is_price, F.col("value")).alias("value"))]
-    entries += [
-        F.struct(F.lit(metric).alias("metric"), F.when(is_price, F.col(c)).alias("value"))
-        for c, metric in INDICATOR_METRICS.items()
-        if c != "price"
-    ]
-    entries.append(F.struct(F.lit(HISTORY_VOLUME).alias("metric"), F.when(~is_price, F.col("value")).alias("value")))
-    long = picked.select("symbol", "ts_s", F.explode(F.array(*entries)).alias("_s"))
-    return long.select(F.col("_s.metric").alias("metric"), "symbol", "ts_s", F.col("_s.value").alias("value")).where(
-        F.col("value").isNotNull()
-    )
+    with_s = hist.withColumn("ts_s", F.floor(F.col("ts_ms") / 1000).cast("bigint"))
+    prices = with_s.where(F.col("kind") == "price").withColumnRenamed("value", "price")
+    wide = ind.bollinger_frames(prices, "price", keys, order, FRAMES)
+    price_cols = list(INDICATOR_METRICS)
+    price_long = _long(_first_per_second(wide, keys + ["kind"], order, price_cols), INDICATOR_METRICS)
+    volumes = with_s.where(F.col("kind") == "volume")
+    volume_long = _long(_first_per_second(volumes, keys + ["kind"], order, ["value"]), {"value": HISTORY_VOLUME})
+    return price_long.unionByName(volume_long)
 
 
 def refresh_samples(pts: DataFrame) -> DataFrame:
