@@ -28,8 +28,8 @@ def asset_list(spark: SparkSession, root: str) -> DataFrame:
 def dimension_issues(assets: DataFrame, tickers: DataFrame) -> DataFrame:
     """Each asset row with the list of checks it fails.
 
-    Checks, in order: ``null_name``, ``name_spaces`` (outer or doubled white
-    space), ``symbol_spaces`` (outer white space), ``shared_symbol`` (another
+    Checks, in order: ``null_name``, ``name_spaces`` (outer white space or
+    two spaces in a row), ``symbol_spaces`` (outer white space), ``shared_symbol`` (another
     row has the same symbol), ``unmapped`` (no ticker maps to the symbol).
     """
     shared = assets.groupBy("symbol").agg((F.count(F.lit(1)) > 1).alias("_shared"))
@@ -38,7 +38,7 @@ def dimension_issues(assets: DataFrame, tickers: DataFrame) -> DataFrame:
     name, sym = F.col("name"), F.col("symbol")
     checks = F.array(
         F.when(name.isNull(), F.lit("null_name")),
-        F.when(name.rlike(f"^{_WS}|{_WS}$|{_WS}{{2}}"), F.lit("name_spaces")),
+        F.when(name.rlike(f"^{_WS}|{_WS}$") | name.contains("  "), F.lit("name_spaces")),
         F.when(F.regexp_replace(sym, f"^{_WS}+|{_WS}+$", "") != sym, F.lit("symbol_spaces")),
         F.when(F.coalesce(F.col("_shared"), F.lit(False)), F.lit("shared_symbol")),
         F.when(F.col("_mapped").isNull(), F.lit("unmapped")),

@@ -8,7 +8,7 @@ WITH a AS (
 SELECT asset_id, name, symbol,
   list_filter([
     CASE WHEN name IS NULL THEN 'null_name' END,
-    CASE WHEN regexp_matches(name, '^[\s\x{00A0}]|[\s\x{00A0}]$|[\s\x{00A0}]{2}') THEN 'name_spaces' END,
+    CASE WHEN regexp_matches(name, '^[\s\x{00A0}]|[\s\x{00A0}]$') OR contains(name, '  ') THEN 'name_spaces' END,
     CASE WHEN regexp_replace(symbol, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') <> symbol THEN 'symbol_spaces' END,
     CASE WHEN shared THEN 'shared_symbol' END,
     CASE WHEN NOT mapped THEN 'unmapped' END
