@@ -23,6 +23,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.session import shuffle_partitions
+
 # Frame sizes, as rows before the current one: four days and one week of hourly points.
 PRECEDING_4D = 96
 PRECEDING_WEEK = 168
@@ -161,7 +163,8 @@ def chunked_trailing(
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
     part = keys + ["_chunk"]
-    base = df.withColumn("_chunk", chunk).repartition(*[F.col(c) for c in part])
+    n = shuffle_partitions(df.sparkSession)
+    base = df.withColumn("_chunk", chunk).repartition(n, *[F.col(c) for c in part])
     if dedupe:
         base = base.dropDuplicates()
     cols = list(base.columns)
@@ -182,7 +185,7 @@ def chunked_trailing(
         .select(*[F.col(f"_r.{c}").alias(c) for c in cols if c != "_chunk"], F.col("_target").alias("_chunk"))
         .select(*cols)
         .withColumn("_halo", F.lit(True))
-        .repartition(*[F.col(c) for c in part])
+        .repartition(n, *[F.col(c) for c in part])
     )
     rows = base.withColumn("_halo", F.lit(False)).unionByName(halo)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.naming import snapshot_name as name_of
 from tickerlake.plans.history import indicator_samples
 from tickerlake.sources import payloads as P
+from tickerlake.session import shuffle_partitions
 from tickerlake.sources.tables import read_table
 
 # Span, in days, that every saved chart request asks for.
@@ -102,7 +103,8 @@ def refresh_samples_from_payloads(payloads: DataFrame, assets: DataFrame) -> Dat
     """
     latest = latest_payload_per_symbol(payloads, assets)
     rows = P.explode_market_chart(latest, keep=("symbol", "snapshot_ts"))
-    hist = rows.select("kind", "symbol", "snapshot_ts", "ts_ms", "seq", "value").repartition("symbol", "kind")
+    hist = rows.select("kind", "symbol", "snapshot_ts", "ts_ms", "seq", "value")
+    hist = hist.repartition(shuffle_partitions(payloads.sparkSession), "symbol", "kind")
     return indicator_samples(hist, order=("ts_ms", "seq"), keys=("symbol", "kind"))
 
 

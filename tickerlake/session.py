@@ -59,3 +59,14 @@ def local_session(app: str = "tickerlake", cores: int = 8, partitions: int = 8)
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, for stages whose cost is CPU rather than bytes.
+
+    Window stages over a few megabytes of rows can still be heavy; adaptive
+    execution would coalesce such a shuffle into a couple of tasks. A
+    repartition with an explicit count keeps every core busy, and on a
+    cluster the setting is sized for the data.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

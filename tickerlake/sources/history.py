@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.naming import dir_name, parent_dir, with_history_identity
 from tickerlake.functions.numbers import millis_to_seconds
-from tickerlake.session import ensure_utc
+from tickerlake.session import ensure_utc, shuffle_partitions
 
 SNAPSHOT_ID = ("kind", "days", "symbol", "snapshot_ts")
 
@@ -120,7 +120,7 @@ def history(
     named = named.select("name", "ts_ms", value.alias("value"))
     if names is not None:
         named = named.join(names.select("name").distinct(), "name", "left_semi")
-    deduped = named.repartition("name").groupBy("name", "ts_ms").agg(
+    deduped = named.repartition(shuffle_partitions(points.sparkSession), "name").groupBy("name", "ts_ms").agg(
         F.min("value").alias("value"), F.count(F.lit(1)).alias("_copies")
     )
     parsed = with_history_identity(deduped, "name", tuple(extensions))
