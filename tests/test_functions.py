@@ -165,3 +165,11 @@ def test_frame_helpers(spark):
     assert [r.symbol for r in keep_target_minute(quotes, "2024-09-12 00:31:00").collect()] == ["A"]
     facts, dims = split_fact_dimension(quotes)
     assert facts.columns == ["symbol", "ts"] and dims.columns == ["symbol", "name"]
+
+
+def test_to_samples_unpivots_measures(spark):
+    from tickerlake.operators.store import to_samples
+
+    wide = spark.createDataFrame([("A", 1, 2.0, None)], "symbol string, ts_s bigint, price double, ma double")
+    long = to_samples(wide, ["symbol", "ts_s"], {"price": "90_DAYS_PRICE", "ma": "90_DAYS_MOVING_AVERAGE_4D"})
+    assert sorted((r.metric, r.value) for r in long.collect()) == [("90_DAYS_MOVING_AVERAGE_4D", None), ("90_DAYS_PRICE", 2.0)]
