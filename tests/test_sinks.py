@@ -105,3 +105,24 @@ def test_catalog_selectors(spark, sf001):
     assert [r.key for r in one] in ([], ["LIVE_PRICE:FTH"])
     kept = catalog.delete_series(spark, sf001, metric="all", symbol="FTH")
     assert kept.where(F.col("key").endswith(":FTH")).count() == 0
+
+
+def test_read_table_fails_on_missing_column_or_type(spark, tmp_path):
+    from tickerlake.sources.tables import SchemaMismatch
+
+    spark.createDataFrame([("a", "A")], "asset_id string, name string").write.parquet(str(tmp_path / "assets.parquet"))
+    with pytest.raises(SchemaMismatch, match="missing column 'symbol'"):
+        read_table(spark, str(tmp_path), "assets")
+    spark.createDataFrame([("t", 1)], "ticker string, symbol int").write.parquet(str(tmp_path / "tickers.parquet"))
+    with pytest.raises(SchemaMismatch, match="column 'symbol' is int"):
+        read_table(spark, str(tmp_path), "tickers")
+
+
+def test_command_line_runner(spark, sf001, tmp_path):
+    from tickerlake.run import main, resolve
+
+    with pytest.raises(SystemExit):
+        resolve("history.no_such_job")
+    out = str(tmp_path / "out")
+    main(["catalog.asset_list", sf001, out])
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf001}/assets.parquet").count()
