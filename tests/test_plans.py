@@ -30,9 +30,13 @@ def test_no_python_workers(spark, sf001, fn):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_per_snapshot_indicators_shuffle_once(spark, sf001):
+def test_snapshot_copies_combine_before_the_shuffle(spark, sf001):
     plan = plan_of(history.backfill_indicators(spark, sf001))
-    assert plan.count("Exchange hashpartitioning") == 1
+    # Raw rows are pre-aggregated per (name, ts_ms) before their only shuffle; the
+    # windows then run in one repartition by snapshot name.
+    assert "partial_min(value" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Window [") >= 1
 
 
 def test_range_read_pushes_key_and_time_into_the_scan(spark, sf001):

@@ -98,12 +98,14 @@ def history(
     snapshot (repeated rows, split part files) reduce to the smallest
     non-null value.
 
-    Plan: rows are hash-partitioned by the directory name (a cheap string
-    cut) in one shuffle; deduplication, name parsing and any per-snapshot
-    window then run inside that partitioning, in parallel, without another
-    exchange. A snapshot holds at most a few thousand points, so no
-    partition grows with the history, and a hot asset's many snapshots
-    spread over all tasks.
+    Plan: copies of a point (repeated rows, split part files) are combined
+    map-side by the ``(name, ts_ms)`` aggregation before anything is
+    shuffled, so even a snapshot repeated many times sends each point once.
+    The deduplicated rows are then hash-partitioned by directory name with
+    an explicit partition count; name parsing and any per-snapshot window
+    run inside that partitioning, in parallel. A snapshot holds at most a
+    few thousand points (one fetch), so no partition grows with the
+    history, and a hot asset's many snapshots spread over all tasks.
 
     ``names`` (a column ``name``) optionally restricts the read to those
     snapshots before the shuffle.
@@ -120,9 +122,8 @@ def history(
     named = named.select("name", "ts_ms", value.alias("value"))
     if names is not None:
         named = named.join(names.select("name").distinct(), "name", "left_semi")
-    deduped = named.repartition(shuffle_partitions(points.sparkSession), "name").groupBy("name", "ts_ms").agg(
-        F.min("value").alias("value"), F.count(F.lit(1)).alias("_copies")
-    )
+    deduped = named.groupBy("name", "ts_ms").agg(F.min("value").alias("value"), F.count(F.lit(1)).alias("_copies"))
+    deduped = deduped.repartition(shuffle_partitions(points.sparkSession), "name")
     parsed = with_history_identity(deduped, "name", tuple(extensions))
     # Reading the aggregate ``_copies`` keeps the name test above the
     # aggregation, where it runs on deduplicated rows in parallel tasks.
