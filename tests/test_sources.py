@@ -82,3 +82,30 @@ def test_market_chart_pairs(spark):
     got = sorted((r.asset_id, r.kind, r.seq, r.ts_ms, r.value) for r in P.explode_market_chart(df).collect())
     assert got == [("a", "price", 0, 1, 10.5), ("a", "price", 1, 2, None), ("a", "price", 4, 4, 7.0), ("a", "volume", 0, 1, 100.0)]
     assert [r.asset_id for r in P.usable_payloads(df).collect()] == ["a"]
+
+
+def test_file_readers(spark, tmp_path):
+    from tickerlake.sources.history import with_snapshot_names
+    from tickerlake.sources.payloads import read_payload_documents
+    from tickerlake.sources.quotes import read_packet_files
+
+    # Made-up saved payload document and feed lines for the test.
+    doc = tmp_path / "payload.json"
+    doc.write_text(json.dumps({"prices": [[1, 2.5], [2, 3.5]], "total_volumes": [[1, 10.0]]}, indent=2))
+    payload = read_payload_documents(spark, str(doc)).first()
+    assert [list(p) for p in payload.prices] == [[1.0, 2.5], [2.0, 3.5]]
+    feed_file = tmp_path / "feed" / "lines.txt"
+    feed_file.parent.mkdir()
+    feed_file.write_text('[{"acronym": "A", "price": "1"}]\n[]\n')
+    lines = read_packet_files(spark, str(feed_file.parent))
+    assert lines.count() == 2
+    assert Q.read_quote_packets(lines).count() == 1
+
+    points = spark.createDataFrame(
+        [("/x/price_90_days_A_2025-07-01_03-00.parquet/part-0.parquet", 1, 1.0, None)],
+        "file_path string, timestamp bigint, price double, volume double",
+    )
+    r = with_snapshot_names(points).first()
+    assert (r.dir_path, r.name, r.kind, r.days, r.symbol) == (
+        "/x/price_90_days_A_2025-07-01_03-00.parquet", "price_90_days_A_2025-07-01_03-00.parquet", "price", 90, "A"
+    )

@@ -47,7 +47,3 @@ def minute_epoch_seconds(c) -> Column:
     """Epoch seconds of a timestamp floored to the minute (the live-sample key)."""
     return to_epoch_seconds(floor_minute(c))
 
-
-def millis_to_timestamp(c) -> Column:
-    """Epoch milliseconds to a timestamp."""
-    return F.timestamp_millis(as_col(c))
