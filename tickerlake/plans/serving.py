@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.labels import HISTORY_PRICE, HISTORY_VOLUME, LIVE_PRICE, LIVE_VOLUME, indicator_prefixes
+from tickerlake.functions.naming import key_metric
 from tickerlake.operators import store as S
 from tickerlake.sources.tables import read_table
 
@@ -144,3 +145,26 @@ def export_samples(spark: SparkSession, root: str, batch_size: int = 1000, folde
     samples = S.first_writes(_writes(spark, root)).select("key", "ts_s", "value")
     export(samples, lambda pid: JsonLinesWriter(local, pid), batch_size).write.format("noop").mode("overwrite").save()
     return spark.read.schema(EXPORT_SCHEMA).option("pathGlobFilter", "*.jsonl").json(target)
+
+
+def series_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """How current each registered series is: sample count, last time, and lag behind its metric.
+
+    One row per catalog key. ``samples`` and ``last_ts_s`` come from the
+    store's first writes (0 and null for a series never written);
+    ``lag_s`` is the metric's newest sample time minus the series' last one,
+    so a feed that stopped shows a growing lag while its peers stay at 0.
+    """
+    catalog = read_table(spark, root, "series_catalog").select("key", "metric", "symbol")
+    stored = S.first_writes(_writes(spark, root)).where(F.instr("key", ":") > 0)
+    per_key = stored.groupBy("key").agg(F.count(F.lit(1)).alias("samples"), F.max("ts_s").alias("last_ts_s"))
+    per_metric = stored.groupBy(key_metric("key").alias("prefix")).agg(F.max("ts_s").alias("_newest"))
+    out = catalog.withColumn("prefix", key_metric("key")).join(per_key, "key", "left").join(per_metric, "prefix", "left")
+    return out.select(
+        "key",
+        "metric",
+        "symbol",
+        F.coalesce(F.col("samples"), F.lit(0)).cast("bigint").alias("samples"),
+        "last_ts_s",
+        (F.col("_newest") - F.col("last_ts_s")).alias("lag_s"),
+    )
