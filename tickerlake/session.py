@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,16 +27,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be a shared file system that every executor and
     the Spark driver can reach. When the setting is absent (local runs and
-    tests), a folder under the system temporary directory is configured once
-    and reused for the session.
+    tests), the context's own checkpoint folder is used, or else a new one
+    under the system temporary directory for the rest of the session.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"tickerlake-ckpt-{uuid.uuid4().hex[:12]}")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root or f"{tempfile.gettempdir()}/tickerlake-ckpt-{uuid.uuid4().hex[:12]}")
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
