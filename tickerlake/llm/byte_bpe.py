@@ -10,10 +10,9 @@ an edit recomputes entries only until they agree with the old ones again.
 from __future__ import annotations
 
 import base64
-from itertools import chain
 from math import inf
-from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
@@ -133,10 +132,11 @@ class TextEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
         self.pieces = regex.compile(pattern).findall
         self.encoder = PrefixEncoder(ranks)
-        self.cache: dict[str, list[int]] = {}
+        #: Ids of known pieces as four bytes each, which join faster than lists.
+        self.cache: dict[str, bytes] = {}
         self.chars = 0
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [self.pieces(t) for t in texts]
         missing = {p for pieces in cut for p in pieces if p not in self.cache}
         self.chars += sum(map(len, missing))
@@ -146,10 +146,36 @@ class TextEncoder:
             self.chars = sum(map(len, missing))
         piece, last = b"", [0]
         for key in sorted(missing):  # neighbours share prefixes, whose entries stay as they are
-            new = key.encode()
-            piece, last = new, self.encoder.table(new, last[: len(commonprefix((piece, new))) + 1])
-            self.cache[key] = self.encoder.tokens(piece, last)
-        return [list(chain.from_iterable(map(self.cache.__getitem__, pieces))) for pieces in cut]
+            new, same = key.encode(), len(piece)
+            while not new.startswith(piece[:same]):
+                same = same - 1 if same < 32 else same // 2
+            piece, last = new, self.encoder.table(new, last[: same + 1])
+            self.cache[key] = np.array(self.encoder.tokens(piece, last), np.int32).tobytes()
+        return [np.frombuffer(b"".join(map(self.cache.__getitem__, pieces)), np.int32) for pieces in cut]
+
+
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    """An Arrow column with one list of ids for each row."""
+    offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    values = np.concatenate([np.empty(0, np.int32), *rows])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int32()))
+
+
+class TokenBytes:
+    """Turns token ids back into bytes, many at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.sizes = np.array([len(t) for t in tokens])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        sizes = self.sizes[ids]
+        shift = self.starts[ids] - (np.cumsum(sizes) - sizes)
+        return self.data[np.arange(sizes.sum()) + np.repeat(shift, sizes)].tobytes()
 
 
 def shared_file(df: DataFrame, path: str) -> str:
@@ -167,7 +193,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", output: str = "
 
     def prepare():
         encoder = TextEncoder(read_ranks(SparkFiles.get(name)))
-        return lambda column: [pa.array(encoder.encode(texts_of(column)), pa.list_(pa.int32()))]
+        return lambda column: [_lists(encoder.encode(texts_of(column)))]
 
     return add_columns(docs, text, [StructField(output, ArrayType(IntegerType()))], prepare)
 
@@ -177,9 +203,12 @@ def decode(tokens: DataFrame, ranks_path: str, ids: str = "token_ids", output: s
     name = shared_file(tokens, ranks_path)
 
     def prepare():
-        bytes_of = {rank: token for token, rank in read_ranks(SparkFiles.get(name)).items()}
-        return lambda column: [
-            pa.array([b"".join(map(bytes_of.__getitem__, row or ())) for row in column.to_pylist()], pa.binary())
-        ]
+        tokens_of = TokenBytes(read_ranks(SparkFiles.get(name)))
+
+        def compute(column: pa.Array) -> list[pa.Array]:
+            rows = (column[i].values for i in range(len(column)))
+            return [pa.array([tokens_of.decode(np.asarray(r)) if r is not None and len(r) else b"" for r in rows], pa.binary())]
+
+        return compute
 
     return add_columns(tokens, ids, [StructField(output, BinaryType())], prepare)

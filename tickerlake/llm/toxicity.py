@@ -39,8 +39,11 @@ class Trie:
     """A lexicon that a word's edit-distance automaton can be walked through."""
 
     def __init__(self, terms: dict[str, float]):
+        self.terms = terms
         self.root: dict = {}
-        self.edges = {t[:2] for t in terms} | {t[-2:] for t in terms}
+        long = [t for t in terms if len(t) >= FUZZY]
+        self.heads = {t[: len(t) // 2] for t in long}
+        self.tails = {t[len(t) // 2 :] for t in long}
         for term, weight in terms.items():
             node = self.root
             for letter in term:
@@ -50,14 +53,19 @@ class Trie:
     def nearest(self, word: str) -> tuple[str, float, bool] | None:
         """The term equal to ``word`` or, for longer words, within one edit: term, weight and whether it is exact.
 
-        One edit leaves the first or the last two letters as they are, so other
-        words are passed over at once.
+        One edit leaves the first or the second half of a term as it is, so words
+        with neither are passed over at once.
         """
-        if word[:2] not in self.edges and word[-2:] not in self.edges:
+        if word in self.terms:
+            return word, self.terms[word], True
+        size = len(word)
+        if size < FUZZY or not (
+            any(word[:n] in self.heads for n in range((size - 1) // 2, (size + 1) // 2 + 1))
+            or any(word[-n:] in self.tails for n in range(size // 2, (size + 2) // 2 + 1))
+        ):
             return None
-        allowed = 1 if len(word) >= FUZZY else 0
         best, states = None, [(self.root, 0, 0)]
-        size, seen = len(word), set()
+        seen = set()
         while states:
             node, at, edits = states.pop()
             if (id(node), at, edits) in seen:
@@ -65,11 +73,9 @@ class Trie:
             seen.add((id(node), at, edits))
             if at == size and "" in node:
                 term, weight = node[""]
-                if not edits:
-                    return term, weight, True
                 if len(term) >= FUZZY and (best is None or (weight, term) > best[1::-1]):
                     best = (term, weight, False)
-            if edits < allowed:
+            if not edits:
                 if at < size:
                     states.append((node, at + 1, edits + 1))
                 for letter, below in node.items():
