@@ -48,6 +48,8 @@ def write_csv_snapshot(df: DataFrame, root: str, partitions: Sequence[str] = ("n
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .partitionBy(*partitions)
         .csv(root)
     )

@@ -60,20 +60,6 @@ def read_dimension(spark: SparkSession, path: str, schema: StructType, fmt: str
     return check_schema(spark.read.parquet(path), schema, path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin an input that arrives in fewer partitions than the cluster has cores.
-
-    Parsing JSON lines, HTML pages or display strings is CPU-heavy per row.
-    A large input already scans in many splits and is returned unchanged; a
-    small file (one row group, one task) is spread so the parse uses every
-    core instead of one.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def conform_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rename columns (``_1, _2`` to ``timestamp, price``; ``crypto_symbol`` to ``symbol``)."""
     return df.withColumnsRenamed(mapping)
