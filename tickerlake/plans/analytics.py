@@ -29,6 +29,8 @@ BAND_SIGMAS = 2.0
 # Hours in a year, to annualise hourly volatility.
 HOURS_PER_YEAR = 24 * 365
 RSI_PERIOD = 14
+# Epoch seconds reach this in the year 5138; a larger time is in milliseconds.
+MILLISECONDS_FROM = 100_000_000_000
 
 
 def _store_series(writes: DataFrame, prefix: str) -> DataFrame:
@@ -165,11 +167,16 @@ def snapshot_kpis(hist: DataFrame) -> DataFrame:
 
 
 def indicator_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """Key indicators per asset: returns, volatility, drawdown, RSI, volume, and the live premium."""
+    """Key indicators per asset: returns, volatility, drawdown, RSI, volume, and the live premium.
+
+    The premium compares the newest live price with the last close only if they
+    are at most a day apart, else it is null. Live samples stamped in milliseconds
+    by mistake are left out.
+    """
     pts = read_table(spark, root, "snapshot_points")
     writes = read_table(spark, root, "store_writes")
     kpis = snapshot_kpis(latest_history(pts))
-    live = _store_series(writes, LIVE_PRICE).groupBy("symbol").agg(F.max_by("value", "ts_s").alias("live_price"))
-    return kpis.join(live, "symbol", "left").withColumn(
-        "live_premium", F.col("live_price") / F.col("last_price") - 1
-    )
+    live = _store_series(writes, LIVE_PRICE).where(F.col("ts_s") < MILLISECONDS_FROM)
+    live = live.groupBy("symbol").agg(F.max_by("value", "ts_s").alias("live_price"), F.max("ts_s").alias("live_ts_s"))
+    near = F.abs(F.col("live_ts_s") - F.col("last_ts_s")) <= DAY
+    return kpis.join(live, "symbol", "left").withColumn("live_premium", F.when(near, F.col("live_price") / F.col("last_price") - 1))
