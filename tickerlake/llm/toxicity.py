@@ -29,63 +29,68 @@ FUZZY, WINDOW = 5, 4
 CACHED = 500_000
 
 _words = re.compile(r"\w+").findall
-_each = re.compile(r"\w+").finditer
+#: Words at odd places, what stands before each at even ones.
+_cut = re.compile(r"(\w+)").split
 #: Words that report what somebody else said.
 _REPORTS = frozenset("said says say called calls quote quoted word words term wrote means dit sagte dijo".split())
 _QUOTES = "\"“”„«»‘’'"
 
 
 class Trie:
-    """A lexicon that a word's edit-distance automaton can be walked through."""
+    """A lexicon that a word's edit-distance automaton can be walked through.
+
+    One edit leaves the first or the second half of a term as it is. So the terms
+    are stored forwards and backwards, and edits are only tried below the half
+    that a word shares with them.
+    """
 
     def __init__(self, terms: dict[str, float]):
         self.terms = terms
-        self.root: dict = {}
-        long = [t for t in terms if len(t) >= FUZZY]
-        self.heads = {t[: len(t) // 2] for t in long}
-        self.tails = {t[len(t) // 2 :] for t in long}
-        for term, weight in terms.items():
-            node = self.root
-            for letter in term:
-                node = node.setdefault(letter, {})
-            node[""] = (term, weight)
+        self.forwards: dict = {}
+        self.backwards: dict = {}
+        for term in terms:
+            if len(term) >= FUZZY:
+                for node, letters in ((self.forwards, term), (self.backwards, term[::-1])):
+                    for letter in letters:
+                        node = node.setdefault(letter, {})
+                    node[""] = term
 
     def nearest(self, word: str) -> tuple[str, float, bool] | None:
-        """The term equal to ``word`` or, for longer words, within one edit: term, weight and whether it is exact.
-
-        One edit leaves the first or the second half of a term as it is, so words
-        with neither are passed over at once.
-        """
+        """The term equal to ``word`` or, for longer words, within one edit: term, weight and whether it is exact."""
         if word in self.terms:
             return word, self.terms[word], True
         size = len(word)
-        if size < FUZZY or not (
-            any(word[:n] in self.heads for n in range((size - 1) // 2, (size + 1) // 2 + 1))
-            or any(word[-n:] in self.tails for n in range(size // 2, (size + 2) // 2 + 1))
-        ):
+        if size < FUZZY:
             return None
-        best, states = None, [(self.root, 0, 0)]
-        seen = set()
-        while states:
-            node, at, edits = states.pop()
-            if (id(node), at, edits) in seen:
-                continue
-            seen.add((id(node), at, edits))
-            if at == size and "" in node:
-                term, weight = node[""]
-                if len(term) >= FUZZY and (best is None or (weight, term) > best[1::-1]):
-                    best = (term, weight, False)
-            if not edits:
-                if at < size:
-                    states.append((node, at + 1, edits + 1))
-                for letter, below in node.items():
-                    if letter:
-                        states.append((below, at, edits + 1))
-                        if at < size:
-                            states.append((below, at + 1, edits + 1))
-            if at < size and word[at] in node:
-                states.append((node[word[at]], at + 1, edits))
-        return best
+        close = [*self._one_edit(self.forwards, word, (size - 1) // 2), *self._one_edit(self.backwards, word[::-1], size // 2)]
+        if not close:
+            return None
+        weight, term = max((self.terms[t], t) for t in close)
+        return term, weight, False
+
+    def _one_edit(self, node: dict, word: str, fixed: int) -> Iterator[str]:
+        """Terms one edit away from ``word`` whose first ``fixed`` letters are the same."""
+        for letter in word[:fixed]:
+            node = node.get(letter)
+            if node is None:
+                return
+        for at in range(fixed, len(word) + 1):
+            edited = [(node, at + 1)]  # the word has a letter too many
+            for letter, below in node.items():
+                if letter:
+                    edited += (below, at), (below, at + 1)  # it lacks this one, or has another in its place
+            for below, rest in edited:
+                if rest <= len(word):
+                    for letter in word[rest:]:
+                        below = below.get(letter)
+                        if below is None:
+                            break
+                    else:
+                        if "" in below:
+                            yield below[""]
+            node = node.get(word[at : at + 1] or None)
+            if node is None:
+                return
 
 
 @dataclass
@@ -94,33 +99,40 @@ class ToxicityModel:
 
     terms: dict[str, float]
     weights: np.ndarray
-    cache: dict[str, tuple | None] = field(default_factory=dict, repr=False)
+    #: Words looked up so far, and the terms found for some of them.
+    known: set[str] = field(default_factory=set, repr=False)
+    hits: dict[str, tuple[str, float, bool]] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
         self.trie = Trie(self.terms)
 
+    def _look_up(self, words: set[str]) -> set[str]:
+        """Those of ``words`` that hit a term."""
+        new = words - self.known
+        if len(self.known) + len(new) > CACHED:
+            self.known.clear()
+            self.hits.clear()
+            new = words
+        self.known |= new
+        for word in new:
+            if len(word) <= 64 and (hit := self.trie.nearest(word)):
+                self.hits[word] = hit
+        return self.hits.keys() & words
+
     def measure(self, text: str) -> list[float]:
         """Weight of exact hits, of misspelled ones and of quoted ones, and hits in a hundred words."""
-        text = text.lower()
-        found, cache = False, self.cache
-        words = _words(text)
-        for word in set(words):
-            if word not in cache:
-                if len(cache) > CACHED:
-                    cache.clear()
-                cache[word] = self.trie.nearest(word) if len(word) <= 64 else None
-            found = found or cache[word] is not None
+        parts = _cut(text.lower())
+        words = parts[1::2]
+        found = self._look_up(set(words))
         figures = [0.0] * 4
         if not found:
             return figures
-        before: list[str] = []
-        for m in _each(text):
-            hit = cache[m.group()] if m.group() in cache else self.trie.nearest(m.group()[:65])
-            if hit:
-                quoted = text[m.start() - 1 : m.start()] in _QUOTES and m.start() > 0 or _REPORTS.intersection(before)
-                figures[2 if quoted else 0 if hit[2] else 1] += hit[1]
-                figures[3] += 100 / len(words)
-            before = [*before[1 - WINDOW :], m.group()]
+        for i in [i for i, word in enumerate(words) if word in found]:
+            _, weight, exact = self.hits[words[i]]
+            mark = parts[2 * i][-1:]
+            quoted = mark and mark in _QUOTES or _REPORTS.intersection(words[max(0, i - WINDOW) : i])
+            figures[2 if quoted else 0 if exact else 1] += weight
+            figures[3] += 100 / len(words)
         return [log(1 + f) for f in figures]
 
     def score(self, figures: np.ndarray) -> np.ndarray:
