@@ -10,6 +10,9 @@ an edit recomputes entries only until they agree with the old ones again.
 from __future__ import annotations
 
 import base64
+from array import array
+from functools import lru_cache
+from itertools import chain
 from math import inf
 
 import numpy as np
@@ -138,11 +141,11 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [self.pieces(t) for t in texts]
-        missing = {p for pieces in cut for p in pieces if p not in self.cache}
+        missing = set(chain.from_iterable(cut)).difference(self.cache)
         self.chars += sum(map(len, missing))
         if len(self.cache) + len(missing) > CACHED or self.chars > CACHED_CHARS:
             self.cache.clear()
-            missing = {p for pieces in cut for p in pieces}
+            missing = set(chain.from_iterable(cut))
             self.chars = sum(map(len, missing))
         piece, last = b"", [0]
         for key in sorted(missing):  # neighbours share prefixes, whose entries stay as they are
@@ -150,10 +153,16 @@ class TextEncoder:
             while not new.startswith(piece[:same]):
                 same = same - 1 if same < 32 else same // 2
             piece, last = new, self.encoder.table(new, last[: same + 1])
-            self.cache[key] = np.array(self.encoder.tokens(piece, last), np.int32).tobytes()
+            self.cache[key] = array("i", self.encoder.tokens(piece, last)).tobytes()
         return [np.frombuffer(b"".join(map(self.cache.__getitem__, pieces)), np.int32) for pieces in cut]
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(path: str) -> TextEncoder:
+    """One encoder for all tasks of a worker process, so that later ones find known pieces."""
+    return TextEncoder(read_ranks(path))
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     """An Arrow column with one list of ids for each row."""
     offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
@@ -192,7 +201,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", output: str = "
     name = shared_file(docs, ranks_path)
 
     def prepare():
-        encoder = TextEncoder(read_ranks(SparkFiles.get(name)))
+        encoder = _worker_encoder(SparkFiles.get(name))
         return lambda column: [_lists(encoder.encode(texts_of(column)))]
 
     return add_columns(docs, text, [StructField(output, ArrayType(IntegerType()))], prepare)
