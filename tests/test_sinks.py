@@ -126,3 +126,14 @@ def test_command_line_runner(spark, sf001, tmp_path):
     out = str(tmp_path / "out")
     main(["catalog.asset_list", sf001, out])
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf001}/assets.parquet").count()
+
+
+def test_rejects_set_aside_again_replace_their_minute(spark, tmp_path):
+    # payload bodies made up for the test
+    root, minute = str(tmp_path / "quarantine"), dt.datetime(2024, 9, 12, 0, 31, 5)
+    rows = [("a", minute, "{", "unparseable"), ("b", minute, "{}", "unknown_asset"), ("c", None, None, "unparseable")]
+    rejects = spark.createDataFrame(rows, "asset_id string, snapshot_ts timestamp, body string, reason string")
+    snap_sink.set_aside(rejects, root)
+    snap_sink.set_aside(rejects, root)
+    snap_sink.set_aside(rejects.limit(1).withColumn("snapshot_ts", F.lit(minute + dt.timedelta(hours=1))), root)
+    assert sorted(r.asset_id for r in spark.read.parquet(root).collect()) == ["a", "a", "b", "c"]

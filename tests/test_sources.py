@@ -109,3 +109,19 @@ def test_file_readers(spark, tmp_path):
     assert (r.dir_path, r.name, r.kind, r.days, r.symbol) == (
         "/x/price_90_days_A_2025-07-01_03-00.parquet", "price_90_days_A_2025-07-01_03-00.parquet", "price", 90, "A"
     )
+
+
+def test_json_strings_are_not_taken_for_objects_or_pairs(spark):
+    # lines, bodies and acknowledgements made up for the test
+    lines = ['[{"price": "1"}, "{\\"price\\": \\"2\\"}", {"price": "3"}]', '[{"price": "4"}] trailing', '[{"price": "5"}]\n']
+    packets = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "packet_id long, line string")
+    got = Q.read_quote_packets(packets, keep=("packet_id",)).select("packet_id", "position", "price").collect()
+    assert sorted(map(tuple, got)) == [(0, 0, "1"), (0, 2, "3"), (2, 0, "5")]
+
+    body = '{"prices": [[1, 2.5], "[1,2]", [3, null]], "total_volumes": ["[4,5]"]}'
+    pairs = P.explode_market_chart(spark.createDataFrame([(body,)], "body string"), keep=()).collect()
+    assert sorted(map(tuple, pairs)) == [("price", 0, 1, 2.5), ("price", 2, 3, None)]
+
+    acks = ['{"id": 1, "msg": "ON"}', '{"id": "1", "msg": "ON"}', '{"msg": "ON", "id": 1.0}']
+    kept = Q.drop_control_frames(spark.createDataFrame([(a,) for a in acks], "line string"), {"id": 1, "msg": "ON"})
+    assert [r.line for r in kept.collect()] == [acks[1]]

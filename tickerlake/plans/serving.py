@@ -150,15 +150,21 @@ def export_samples(spark: SparkSession, root: str, batch_size: int = 1000, folde
 def series_freshness(spark: SparkSession, root: str) -> DataFrame:
     """How current each registered series is: sample count, last time, and lag behind its metric.
 
-    One row per catalog key. ``samples`` and ``last_ts_s`` come from the
-    store's first writes (0 and null for a series never written);
+    One row per catalog key. ``samples`` counts the series' stored times and
+    ``last_ts_s`` is the latest (0 and null for a series never written);
     ``lag_s`` is the metric's newest sample time minus the series' last one,
     so a feed that stopped shows a growing lag while its peers stay at 0.
+    Times later than their own arrival, such as milliseconds stored as
+    seconds, are counted in ``future_samples`` and are never the latest.
     """
     catalog = read_table(spark, root, "series_catalog").select("key", "metric", "symbol")
-    stored = S.first_writes(_writes(spark, root)).where(F.instr("key", ":") > 0)
-    per_key = stored.groupBy("key").agg(F.count(F.lit(1)).alias("samples"), F.max("ts_s").alias("last_ts_s"))
-    per_metric = stored.groupBy(key_metric("key").alias("prefix")).agg(F.max("ts_s").alias("_newest"))
+    writes = read_table(spark, root, "store_writes").where("value is not null and instr(key, ':') > 0")
+    stored = writes.groupBy("key", "ts_s").agg(F.max(F.unix_seconds("written_at")).alias("_arrived"))
+    sane = F.col("ts_s") <= F.col("_arrived")
+    per_key = stored.groupBy("key").agg(
+        F.count(F.lit(1)).alias("samples"), F.max(F.when(sane, F.col("ts_s"))).alias("last_ts_s"), F.count_if(~sane).alias("future_samples")
+    )
+    per_metric = per_key.groupBy(key_metric("key").alias("prefix")).agg(F.max("last_ts_s").alias("_newest"))
     out = catalog.withColumn("prefix", key_metric("key")).join(per_key, "key", "left").join(per_metric, "prefix", "left")
     return out.select(
         "key",
@@ -167,4 +173,5 @@ def series_freshness(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("samples"), F.lit(0)).cast("bigint").alias("samples"),
         "last_ts_s",
         (F.col("_newest") - F.col("last_ts_s")).alias("lag_s"),
+        F.coalesce(F.col("future_samples"), F.lit(0)).cast("bigint").alias("future_samples"),
     )

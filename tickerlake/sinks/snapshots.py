@@ -56,5 +56,9 @@ def write_csv_snapshot(df: DataFrame, root: str, partitions: Sequence[str] = ("n
 
 
 def set_aside(rejects: DataFrame, root: str) -> None:
-    """Append rejected inputs (with a ``reason`` column) to a quarantine dataset."""
-    rejects.write.mode("append").partitionBy("reason").parquet(root)
+    """Keep rejected inputs (with ``snapshot_ts`` and ``reason``) in a quarantine dataset.
+
+    Like the landed snapshots, a rerun of one minute replaces that minute's rejects.
+    """
+    out = rejects.withColumn("snapshot", F.date_format("snapshot_ts", FILE_STAMP_FORMAT))
+    _partitioned(out, ("snapshot", "reason"), ()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot", "reason").parquet(root)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.functions.encode import without_texts
 from tickerlake.schemas import CHART_BODY
 
 # Lists of a payload that become history kinds.
@@ -28,7 +29,8 @@ def is_json_object(c: Column) -> Column:
 
 def parse_body(body: Column) -> Column:
     """The two lists of a body, each element kept as its JSON text."""
-    return F.from_json(body, CHART_BODY)
+    lists = F.from_json(body, CHART_BODY)
+    return F.struct(*[without_texts(lists[f], body, f"$.{f}").alias(f) for f in KIND_LISTS.values()])
 
 
 def list_is_array(body: Column, field: str) -> Column:
