@@ -109,3 +109,20 @@ def test_shared_passages_keep_their_first_copy(spark):
             assert texts[i] == t.replace(passage + "\n", "")
         elif i != 21:
             assert texts[i] == t
+
+
+def test_hard_wrapped_passages_are_found_whole(spark):
+    r = random.Random(9)
+    line = lambda n: " ".join("".join(r.choice("aeinorst") for _ in range(5)) for _ in range(n))
+    docs, expected = [], {}
+    for i in range(0, 300, 3):
+        passage = [line(r.randint(5, 10)) for _ in range(r.randint(8, 12))]
+        for copy in range(3):
+            before, after = ([line(r.randint(1, 11)) for _ in range(r.randint(0, 4))] for _ in range(2))
+            docs.append((i + copy, "\n".join(before + passage + after)))
+            expected[i + copy] = "\n".join(before + (after if copy else passage + after))
+    same, short = line(10), "\n".join(line(13) for _ in range(3))
+    docs += [(400, "\n".join([same] * 12)), (401, short), (402, short)]
+    expected |= {400: "\n".join([same] * 4), 401: short, 402: short}
+    rows = remove_shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == expected

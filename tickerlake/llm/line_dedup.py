@@ -1,14 +1,15 @@
-"""Removal of passages that documents share, by content-defined chunks of lines.
+"""Removal of passages that documents share, found by a rolling hash over whole lines.
 
-A rolling hash over the hashes of neighbouring lines chooses where a chunk ends,
-so lines added before a passage do not shift its chunks. A long line is a passage
-of its own and is always cut out alone. Of every chunk found more than once, all
-copies but the first are removed, once their bytes have been compared.
+From every line the hash covers the fewest following, and the fewest preceding,
+lines that hold PASSAGE words. Any shared passage of that size is made up of such
+windows, however short its lines and whatever stands around it, so no part of it
+is missed. Of every window found more than once, all copies but the first are cut.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -20,48 +21,56 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tickerlake.llm.columns import slices, texts_of
 from tickerlake.llm.staging import stage
 
-#: One line in DIVISOR ends a chunk; a line of LONE words or more stands alone.
-DIVISOR, LONE = 2, 12
-#: Fewest words in neighbouring repeated chunks that make a passage.
+#: Fewest words that make a passage.
 PASSAGE = 40
-#: Bits that address the sieve of repeated chunks (2 MB).
+#: Bits that address the sieve of repeated windows (2 MB).
 SIEVE_BITS = 24
-CHUNK = "chunk long, at int, low int, high int, words int, lines string"
+WINDOW = "window binary, at int, size int"
+_MASK = (1 << 64) - 1
+#: What a line's hash is multiplied by, for each number of lines after it in a window.
+_POWERS = [pow(0x9E3779B97F4A7C15, n, 1 << 64) for n in range(PASSAGE + 1)]
 
 
-def chunks(text: str) -> Iterator[tuple[str, int, int, int]]:
-    """Text, first line, end line and word count of each chunk; lines without a word join the next chunk."""
-    lines = text.split("\n")
-    start = words = rolling = 0
-    for i, line in enumerate(lines):
-        count = len(line.split())
-        if not count:
-            continue
-        if count >= LONE and words:
-            yield "\n".join(lines[start:i]), start, i, words
-            start = i
-            words = 0
+def worded(lines: list[str]) -> list[tuple[int, int]]:
+    """Number and word count of each line that has a word; only these lines are compared."""
+    return [(i, n) for i, line in enumerate(lines) if (n := len(line.split()))]
+
+
+def windows(lines: list[str], counts: list[int]) -> Iterator[tuple[int, int, int]]:
+    """Rolling hash, first line and end line of every shortest run of PASSAGE words, seen from either end."""
+    if sum(counts) < PASSAGE:
+        return
+    rolled, start, words, done = [0], 0, 0, -1
+    for end, (line, count) in enumerate(zip(lines, counts, strict=True), 1):
+        rolled.append((rolled[-1] * _POWERS[1] + xxhash.xxh64_intdigest(line)) & _MASK)
         words += count
-        # two lines fill the hash; older ones are shifted out
-        rolling = (rolling << 16 ^ xxhash.xxh32_intdigest(line)) & 0xFFFFFFFF
-        if count >= LONE or (rolling >> 9) % DIVISOR == 0:
-            yield "\n".join(lines[start : i + 1]), start, i + 1, words
-            start, words = i + 1, 0
-    if words:
-        yield "\n".join(lines[start:]), start, len(lines), words
+        while words - counts[start] >= PASSAGE:
+            words -= counts[start]
+            start += 1
+        if words >= PASSAGE:
+            for low in range(min(done + 1, start), start + 1):
+                yield (rolled[end] - rolled[low] * _POWERS[end - low]) & _MASK, low, end
+            done = start
+
+
+def _windows_of(text: str) -> tuple[list[str], Iterator[tuple[int, int, int]]]:
+    lines = text.split("\n")
+    found = worded(lines)
+    lines = [lines[i] for i, _ in found]
+    return lines, windows(lines, [n for _, n in found])
 
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            found = [xxhash.xxh64_intdigest(c[0].strip("\n")) for t in texts_of(part.column("text")) for c in chunks(t)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(found, np.uint64).view(np.int64))], ["chunk"])
+            found = [w[0] for t in texts_of(part.column("text")) for w in _windows_of(t)[1]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(found, np.uint64).view(np.int64))], ["window"])
 
 
 def _sieve(docs: DataFrame) -> np.ndarray:
-    """A bit for the leading part of every repeated chunk's hash: of fixed size, whatever the number of chunks."""
-    repeated = docs.select("text").mapInArrow(_hashes, "chunk long").groupBy("chunk").count().where("count > 1")
-    place = f"shiftrightunsigned(chunk, {64 - SIEVE_BITS})"
+    """A bit for the leading part of every repeated window's hash: of fixed size, whatever the number of windows."""
+    repeated = docs.select("text").mapInArrow(_hashes, "window long").groupBy("window").count().where("count > 1")
+    place = f"shiftrightunsigned(window, {64 - SIEVE_BITS})"
     words = repeated.groupBy(F.expr(f"{place} div 64").alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast({place} % 64 as int)))").alias("bits"))
     sieve = np.zeros(1 << (SIEVE_BITS - 6), np.int64)
     for row in words.toLocalIterator():
@@ -70,7 +79,7 @@ def _sieve(docs: DataFrame) -> np.ndarray:
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
-    """The chunks that the sieve lets through, with their text."""
+    """The windows that the sieve lets through, with a cryptographic digest that stands for their text."""
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(docs))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,55 +87,54 @@ def _candidates(docs: DataFrame) -> DataFrame:
             for part in slices(batch):
                 rows = []
                 for row, text in enumerate(texts_of(part.column("text"))):
-                    for at, (chunk, low, high, words) in enumerate(chunks(text)):
-                        digest = xxhash.xxh64_intdigest(chunk.strip("\n"))
-                        place = digest >> (64 - SIEVE_BITS)
+                    lines, found = _windows_of(text)
+                    for rolled, low, end in found:
+                        place = rolled >> (64 - SIEVE_BITS)
                         if int(sieve.value[place >> 6]) >> (place & 63) & 1:
-                            rows.append((row, digest - (digest >> 63 << 64), at, low, high, words, chunk.strip("\n")))
-                row, *values = list(zip(*rows, strict=True)) or [()] * 7
+                            rows.append((row, blake2b("\n".join(lines[low:end]).encode(), digest_size=32).digest(), low, end - low))
+                row, *values = list(zip(*rows, strict=True)) or [()] * 4
                 kept = part.select(["id", "key"]).take(pa.array(row, pa.int64()))
-                kinds = [pa.int64(), *[pa.int32()] * 4, pa.string()]
-                yield pa.RecordBatch.from_arrays([*kept.columns, *map(pa.array, values, kinds)], ["id", "key", "chunk", "at", "low", "high", "words", "lines"])
+                yield pa.RecordBatch.from_arrays([*kept.columns, *map(pa.array, values, [pa.binary(), pa.int32(), pa.int32()])], ["id", "key", "window", "at", "size"])
 
-    return docs.mapInArrow(apply, StructType([docs.schema["id"], docs.schema["key"], *StructType.fromDDL(CHUNK).fields]))
+    return docs.mapInArrow(apply, StructType([docs.schema["id"], docs.schema["key"], *StructType.fromDDL(WINDOW).fields]))
 
 
 def _cut(text: str | None, found: list[dict] | None) -> tuple[str | None, int, int]:
-    """Remove the later copies among neighbouring repeated chunks that make a passage."""
+    """Remove the found runs of lines, each line with the wordless ones before it."""
     if text is None or not found:
         return text, 0, 0
-    found.sort(key=lambda c: c["at"])
-    runs: list[list[dict]] = []
-    for chunk in found:
-        if runs and chunk["at"] == runs[-1][-1]["at"] + 1:
-            runs[-1].append(chunk)
-        else:
-            runs.append([chunk])
-    gone = [c for run in runs if sum(c["words"] for c in run) >= PASSAGE for c in run if not c["original"]]
-    lines, kept, end = text.split("\n"), [], 0
-    for chunk in gone:
-        kept += lines[end : chunk["low"]]
-        end = chunk["high"]
-    return "\n".join(kept + lines[end:]), sum(c["high"] - c["low"] for c in gone), sum(c["words"] for c in gone)
+    lines = text.split("\n")
+    known = worded(lines)
+    gone = sorted({i for run in found for i in range(run["low"], run["high"])})
+    kept, end, removed = [], 0, 0
+    for i in gone:
+        low, high = known[i - 1][0] + 1 if i else 0, known[i][0] + 1
+        kept += lines[end:low]
+        removed += high - low
+        end = high
+    return "\n".join(kept + lines[end:]), removed, sum(known[i][1] for i in gone)
 
 
 def remove_shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut passages of whole lines that occur before, in this or another document, out of column ``text``.
 
-    Appends ``lines_removed`` and ``words_removed``. The copy with the smallest id,
-    or the first one inside that document, stays; so the first of several equal
-    documents stays whole and the others end up empty. Rows that share both id and
-    text are one document. Null texts stay null, and short repeated lines that
-    stand alone, such as headings, stay where they are.
+    A passage is any run of lines with PASSAGE words or more; lines without a word
+    are passed over. Appends ``lines_removed`` and ``words_removed``. The copy with
+    the smallest id, or the first one inside that document, stays; so the first of
+    several equal documents stays whole and the others end up empty. Rows that share
+    both id and text are one document. Null texts stay null, and shorter repeated
+    runs, such as headings, stay where they are.
     """
     key = F.xxhash64(F.col(doc_id), F.col(text))
     rows = docs.select(F.col(doc_id).alias("id"), key.alias("key"), F.col(text).alias("text")).where("text is not null")
-    found = stage(_candidates(rows), "chunks")
+    found = stage(_candidates(rows), "windows")
     place = F.struct("id", "key", "at")
-    firsts = found.groupBy("chunk").agg(F.min(place).alias("first"), F.min_by("lines", place).alias("same"), F.count("*").alias("n")).where("n > 1").drop("n")
-    repeated = found.join(firsts, "chunk").where("lines = same")
-    mark = F.struct("at", "low", "high", "words", (F.col("first") == place).alias("original"))
-    found = repeated.groupBy("key").agg(F.collect_set(mark).alias("_found"))
+    firsts = found.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # a copy that overlaps the first one leaves it whole
+    free = F.when(F.col("first.key") == F.col("key"), F.greatest("at", F.col("first.at") + F.col("size"))).otherwise(F.col("at"))
+    copies = found.join(firsts, "window").where(F.col("first") != place)
+    runs = copies.select("key", F.struct(free.alias("low"), (F.col("at") + F.col("size")).alias("high")).alias("run"))
+    found = runs.groupBy("key").agg(F.collect_set("run").alias("_found"))
 
     fields = [f for f in docs.schema.fields if f.name.lower() not in ("lines_removed", "words_removed")]
     names = [f.name for f in fields]
