@@ -8,7 +8,7 @@ import xxhash
 
 from tickerlake.llm.decontamination import contamination
 from tickerlake.llm.embedding_dedup import near_vectors
-from tickerlake.llm.line_dedup import remove_shared_passages
+from tickerlake.llm.line_dedup import remove_shared_passages, windows
 from tickerlake.llm.simhash import near_duplicates
 
 
@@ -126,3 +126,13 @@ def test_hard_wrapped_passages_are_found_whole(spark):
     expected |= {400: "\n".join([same] * 4), 401: short, 402: short}
     rows = remove_shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in rows} == expected
+
+
+def test_window_hash_depends_on_every_line():
+    lines = [f"{i} b c d e f g h i j" for i in range(8)]
+    hashes = lambda lines: {(low, end): h for h, low, end in windows(lines, [10] * len(lines))}
+    before = hashes(lines)
+    assert set(before) == {(i, i + 4) for i in range(5)}
+    for i in range(8):
+        after = hashes([*lines[:i], "other", *lines[i + 1 :]])
+        assert {w for w in before if before[w] != after[w]} == {(low, end) for low, end in before if low <= i < end}
