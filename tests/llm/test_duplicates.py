@@ -93,6 +93,17 @@ def test_embedding_links(spark):
     assert all(got[i] == (0, i) for i, *_ in odd)
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    r = np.random.default_rng(7)
+    rows = [(i, r.normal(size=16).tolist(), "a") for i in range(20)]
+    rows += [(100 + i, v, label) for i, (v, label) in enumerate([([1.0, 2.0, 3.0], "a"), ([1.0, 2.0, 3.1], "a"), ([1.0, 2.0, 3.0], "b"), ([5.0], "a"), ([4.0], "a"), ([-4.0], "a")])]
+    more = r.normal(size=(300, 8))
+    rows += [(1000 + i, v.tolist(), "a") for i, v in enumerate(np.concatenate([more, more]))]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()}
+    assert [got[i] for i in range(100, 106)] == [(1, 100), (1, 100), (0, 102), (1, 103), (1, 103), (0, 105)]
+    assert all(got[1300 + i][0] and got[1300 + i][1] == got[1000 + i][1] for i in range(300))
+
+
 def test_shared_passages_keep_their_first_copy(spark):
     r = random.Random(8)
     line = lambda n: " ".join("".join(r.choice("aeinorst") for _ in range(5)) for _ in range(n))

@@ -3,7 +3,8 @@
 Each half of the vectors has a codebook of its own; together they form a grid of
 cells. A vector is stored in its nearest cell and looks for partners in the
 cells around it, nearest first, as far as a partner at the similarity limit may
-lie. Candidates are then compared in full.
+lie. Candidates are then compared in full. Vectors of each length have an index
+of their own.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.links import components, group_minimum
 from tickerlake.llm.staging import stage
 
-#: Vectors that fit the codebooks and the search distance; all others are only indexed.
+#: Vectors of one length that fit the codebooks and the search distance; all others are only indexed.
 SAMPLE = 10_000
 #: Vectors aimed at for a cell, most centroids of a half, and rows of one comparison block.
 CELL, CENTROIDS, BLOCK = 40, 256, 1_000
@@ -86,14 +88,26 @@ def _units(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _place(vectors: DataFrame, index) -> DataFrame:
+def _index(vectors: DataFrame, size: int, count: int, labels: int, threshold: float, recall: float) -> MultiIndex:
+    """The index of all vectors of length ``size``; a few of them share one cell, for which nothing is sampled."""
+    centroids = min(CENTROIDS, ceil(sqrt(count / labels / CELL)))
+    units = np.eye(1, size)
+    if centroids > 1:
+        same = vectors.where(F.col("size") == size).select("embedding")
+        sample = same.sample(min(1.0, SAMPLE / count), seed=3).limit(2 * SAMPLE).toArrow().combine_chunks()
+        if sample.num_rows:
+            units = _units(sample["embedding"].combine_chunks())
+    return MultiIndex(units, centroids, threshold, recall)
+
+
+def _place(vectors: DataFrame, indexes) -> DataFrame:
     """One row for every cell that a vector searches, and one for the cell that stores it."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                own, searched = index.value.cells(_units(part.column("embedding")))
+            parts = (batch.filter(pc.equal(batch.column("size"), size)) for size in batch.column("size").unique())
+            for part in (same.slice(start, 500) for same in parts for start in range(0, same.num_rows, 500)):
+                own, searched = indexes.value[part.column("size")[0].as_py()].cells(_units(part.column("embedding")))
                 counts = [len(s) for s in searched]
                 rows = np.concatenate([np.arange(len(own)), np.repeat(np.arange(len(own)), counts)])
                 out = part.take(pa.array(rows))
@@ -101,14 +115,15 @@ def _place(vectors: DataFrame, index) -> DataFrame:
                 stored = np.arange(len(rows)) < len(own)
                 yield pa.RecordBatch.from_arrays([*out.columns, pa.array(cell, pa.int64()), pa.array(own[rows], pa.int64()), pa.array(stored)], [*out.schema.names, "cell", "own", "stored"])
 
-    return vectors.mapInArrow(apply, "row long, label string, embedding array<double>, cell long, own long, stored boolean")
+    return vectors.mapInArrow(apply, "row long, label string, size int, embedding array<double>, cell long, own long, stored boolean")
 
 
-def _compare(index, threshold: float):
+def _compare(indexes, threshold: float):
     """Count links between the stored and the searching vectors of one block and join linked ones."""
 
     def apply(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
+        index = indexes.value[block["size"][0].as_py()]
         stored = np.asarray(block["stored"])
         rows, own = np.asarray(block["row"]), np.asarray(block["own"])
         units = _units(block["embedding"].combine_chunks())
@@ -117,7 +132,7 @@ def _compare(index, threshold: float):
         i, j = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
         a, b, linked = a[i], b[j], linked[np.ix_(i, j)]
         # a stored vector that searches its partner's cell counts the link there
-        counts = np.concatenate([linked.sum(1), (linked & ~index.value.searches(units[b], own[a]).T).sum(0)]) if len(a) else np.empty(0, np.int64)
+        counts = np.concatenate([linked.sum(1), (linked & ~index.searches(units[b], own[a]).T).sum(0)]) if len(a) else np.empty(0, np.int64)
         ids = np.concatenate([rows[a], rows[b]])
         left, right = rows[a].copy(), rows[b].copy()
         while len(a):
@@ -134,7 +149,7 @@ def _compare(index, threshold: float):
 def near_vectors(
     vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", label: str = "label", threshold: float = 0.93, recall: float = 0.99
 ) -> DataFrame:
-    """Link vectors of the same label whose cosine is at least ``threshold``.
+    """Link vectors of the same label and length whose cosine is at least ``threshold``.
 
     Returns, for every row, the id, ``n_links`` (other rows linked directly) and
     ``component_id`` (smallest id reachable). A null label, a null, empty or zero
@@ -149,28 +164,23 @@ def near_vectors(
     )
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)) & F.exists("embedding", lambda x: x != 0)
     valid = known.where(F.col("label").isNotNull() & F.coalesce(finite, F.lit(False)))
-    width = valid.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    valid = valid.select("row", "label", F.size("embedding").alias("size"), "embedding")
+    sizes = valid.groupBy("size", "label").count().groupBy("size").agg(F.sum("count").alias("vectors"), F.count("*").alias("labels")).collect()
     result = known.select("row", "id")
-    if width is None:
+    if not sizes:
         return result.select(F.col("id").alias(vec_id), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    valid = valid.where(F.size("embedding") == width.size).select("row", "label", "embedding")
-    labels = valid.select("label").distinct().count()
-    sample = valid.select("embedding").sample(min(1.0, SAMPLE / width["count"]), seed=3).limit(2 * SAMPLE).toArrow().combine_chunks()
-    if not sample.num_rows:
-        sample = valid.select("embedding").limit(1).toArrow().combine_chunks()
-    centroids = min(CENTROIDS, ceil(sqrt(width["count"] / labels / CELL)))
-    index = spark.sparkContext.broadcast(MultiIndex(_units(sample["embedding"].combine_chunks()), centroids, threshold, recall))
-
-    placed = stage(_place(valid, index), "cells")
-    blocks = placed.groupBy("label", "cell").agg(
+    indexes = spark.sparkContext.broadcast({s.size: _index(valid, s.size, s.vectors, s.labels, threshold, recall) for s in sizes})
+
+    placed = stage(_place(valid, indexes), "cells")
+    blocks = placed.groupBy("label", "size", "cell").agg(
         F.ceil(F.count_if("stored") / BLOCK).alias("stored_blocks"), F.ceil(F.count_if(~F.col("stored")) / BLOCK).alias("search_blocks")
     ).where("stored_blocks > 0 and search_blocks > 0")
     part = lambda n: F.pmod(F.xxhash64("row"), F.col(n))
     every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
-    spread = placed.join(blocks, ["label", "cell"])
+    spread = placed.join(blocks, ["label", "size", "cell"])
     spread = spread.withColumn("a", F.explode(F.when(F.col("stored"), F.array(part("stored_blocks"))).otherwise(every("stored_blocks"))))
     spread = spread.withColumn("b", F.explode(F.when(F.col("stored"), every("search_blocks")).otherwise(F.array(part("search_blocks")))))
-    compared = spread.groupBy("label", "cell", "a", "b").applyInArrow(_compare(index, threshold), "row long, n long, joined long")
+    compared = spread.groupBy("label", "size", "cell", "a", "b").applyInArrow(_compare(indexes, threshold), "row long, n long, joined long")
     links = stage(compared.groupBy("row", "joined").agg(F.sum("n").alias("n")), "vector-links")
 
     groups = group_minimum(components(links, "row", "joined"), known.select(F.col("row").alias("node"), F.col("id").alias("component_id")), "component_id")
