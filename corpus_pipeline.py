@@ -1,4 +1,8 @@
-"""Turn raw documents into token sequences: five stages, each written before the next one reads it."""
+"""Turn raw documents into token sequences: five stages, each written before the next one reads it.
+
+Ids may be null or repeated: rows are judged one by one, by their text. Of rows
+with the same text one stays, the one with the smallest id; a null id comes last.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,11 @@ from tickerlake.llm.staging import stage
 from tickerlake.sources.tables import table_path
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Give every row a number of its own, ``_row``, that later reads find unchanged."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents written in a language; those without a letter go."""
     model = language_id.train(docs, queries.tokenizer_file(queries.PIECES))
@@ -25,16 +34,19 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Keep the first row of each near-duplicate group: that with the smallest id, null last."""
+    rows = _numbered(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select(place.alias("place"), "text"), doc_id="place")
+    return rows.join(groups.where("place._row = component_id._row").select("place._row"), "_row", "left_semi").select(docs.columns)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that hold no ten consecutive words of a benchmark item."""
     tests = spark.read.parquet(table_path(sf_dir, "benchmark")).select("item_id", "text")
-    hit = decontamination.contamination(docs.select("doc_id", "text"), tests).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    hit = decontamination.contamination(rows.select("_row", "text"), tests, doc_id="_row").where("n_hit > 0").select("_row")
+    return rows.join(hit, "_row", "left_anti").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
