@@ -6,6 +6,8 @@ with the same text one stays, the one with the smallest id; a null id comes last
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,15 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in a language; those without a letter go."""
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Keep documents whose predicted language is one of ``languages``, by default all that the labels name.
+
+    Documents without a letter have no language and go.
+    """
     model = language_id.train(docs, queries.tokenizer_file(queries.PIECES))
     judged = language_id.identify(docs.withColumnRenamed("lang", "_lang"), model)
-    return judged.where("lang_pred != 'und'").withColumnRenamed("_lang", "lang").select(docs.columns)
+    accepted = set(model.languages if languages is None else languages) - {"und"}
+    return judged.where(F.col("lang_pred").isin(accepted)).withColumnRenamed("_lang", "lang").select(docs.columns)
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +69,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents below ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Apply all stages to the documents below ``sf_dir``; ``languages`` are those to keep, by default all."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), "corpus")
+        options = {"languages": languages} if apply is known_language else {}
+        docs = stage(apply(spark, docs, sf_dir, **options), "corpus")
     return docs

@@ -20,3 +20,11 @@ def test_rows_with_null_or_repeated_ids_are_judged_by_their_text(spark, tmp_path
     spark.createDataFrame([(1, a), (2, c)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     clean = corpus_pipeline.uncontaminated(spark, kept, str(tmp_path))
     assert sorted(r.text for r in clean.collect()) == sorted([b, d])
+
+
+def test_only_accepted_languages_stay(spark):
+    english, german = "the house and the garden of the old man", "das Haus und der Garten des alten Mannes"
+    docs = spark.createDataFrame([(i, t, k) for i, (t, k) in enumerate([(english, "en"), (german, "de")] * 5 + [("12 34", None)])], SCHEMA)
+    texts = lambda **options: {r.text for r in corpus_pipeline.known_language(spark, docs, "", **options).collect()}
+    assert texts() == {english, german}
+    assert texts(languages=["de"]) == {german}
