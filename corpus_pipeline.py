@@ -56,8 +56,10 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every remaining text and keep the ids beside it."""
-    return byte_bpe.encode(docs, queries.tokenizer_file(queries.BYTE_BPE))
+    """Encode every remaining text; keep the ids beside it, and the digest of what they decode to."""
+    ranks = queries.tokenizer_file(queries.BYTE_BPE)
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
@@ -65,7 +67,7 @@ STAGES = [
     ("line dedup", without_shared_passages),
     ("SimHash near-dedup", one_of_each_group),
     ("benchmark decontamination", uncontaminated),
-    ("byte-level BPE encoding", tokens),
+    ("byte-level BPE encoding and decoding", tokens),
 ]
 
 

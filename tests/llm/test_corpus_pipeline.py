@@ -1,5 +1,6 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
+import hashlib
 import random
 
 import corpus_pipeline
@@ -28,3 +29,10 @@ def test_only_accepted_languages_stay(spark):
     texts = lambda **options: {r.text for r in corpus_pipeline.known_language(spark, docs, "", **options).collect()}
     assert texts() == {english, german}
     assert texts(languages=["de"]) == {german}
+
+
+def test_token_ids_are_decoded_again(spark):
+    texts = ["Grüße, 12 x", "", "a  b\n"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    rows = corpus_pipeline.tokens(spark, docs, "").collect()
+    assert {r.text: r.decoded_sha256 for r in rows} == {t: hashlib.sha256(t.encode()).hexdigest() for t in texts}
