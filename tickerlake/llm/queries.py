@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from tickerlake.llm import (
     byte_bpe,
@@ -13,12 +17,14 @@ from tickerlake.llm import (
     embedding_dedup,
     language_id,
     line_dedup,
+    packing,
     pii,
     simhash,
     token_counts,
     toxicity,
     url_filters,
 )
+from tickerlake.llm.columns import add_columns
 from tickerlake.sources.tables import table_path
 
 #: Action, host and path prefix of the url rules in force.
@@ -32,6 +38,8 @@ URL_RULES = [
 BYTE_BPE, WORD_BPE, PIECES = "byte_bpe_50k.tiktoken", "word_bpe_49k.json", "piece_bpe_32k.model"
 #: Tokens above which a document does not fit the model's context.
 CONTEXT = 2048
+#: Tokens of one training sequence.
+SEQUENCE = 4096
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -126,3 +134,16 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     docs = _read(spark, root, "documents", "doc_id", "text")
     counted = token_counts.count_tokens(docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")), tokenizer_file(WORD_BPE))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT).alias("over_limit"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens, with the checksum of each piece's ids."""
+    pieces = packing.pack(_read(spark, root, "documents", "doc_id", "text"), tokenizer_file(WORD_BPE), SEQUENCE, end=1)
+
+    def prepare():
+        checksum = lambda ids: crc32(np.asarray(ids, "<u4").tobytes())
+        return lambda column: [pa.array([checksum(ids.values) for ids in column], pa.int64())]
+
+    summed = add_columns(pieces, "token_ids", [StructField("ids_crc32", LongType())], prepare)
+    length = F.size("token_ids").cast("long").alias("length")
+    return summed.select("doc_id", "piece", "start", length, "ids_crc32", "sequence_id", "offset")
