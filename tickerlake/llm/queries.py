@@ -23,6 +23,7 @@ from tickerlake.llm import (
     token_counts,
     toxicity,
     url_filters,
+    whitening,
 )
 from tickerlake.llm.columns import add_columns
 from tickerlake.sources.tables import table_path
@@ -147,3 +148,12 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     summed = add_columns(pieces, "token_ids", [StructField("ids_crc32", LongType())], prepare)
     length = F.size("token_ids").cast("long").alias("length")
     return summed.select("doc_id", "piece", "start", length, "ids_crc32", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of every embedding, one row for each."""
+    rows = whitening.whiten(_read(spark, root, "embeddings", "vec_id", "embedding"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return rows.select("vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
+    )
