@@ -26,6 +26,17 @@ def test_spectrum_follows_every_vector_and_joins(size, count):
         assert np.allclose(s.basis * s.values @ s.basis.T, expected, atol=1e-9 * max(1, np.abs(expected).max()))
 
 
+def test_any_order_of_vectors_gives_the_same_scatter():
+    r = np.random.default_rng(9)
+    rows = np.floor(40 * r.normal(size=(30, 20)))
+    for _ in range(50):
+        spectra = [Spectrum(20) for _ in range(4)]
+        for i, row in enumerate(r.permutation(rows)):
+            spectra[i % 4].add(row)
+        s = spectra[0].join(spectra[1]).join(spectra[2].join(spectra[3]))
+        assert np.allclose(s.basis * s.values @ s.basis.T, scatter(rows), atol=1e-6)
+
+
 def test_secular_roots_are_eigenvalues():
     r = np.random.default_rng(1)
     for size in (1, 2, 3, 30):

@@ -70,7 +70,7 @@ def secular_gaps(poles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         with np.errstate(divide="ignore", invalid="ignore"):
             step = np.where(a > 0, 2 * b / (a + spread), (a - spread) / (2 * c))
         moved = root + step
-        moved = np.where((moved > low) & (moved < high), moved, (low + high) / 2)
+        moved = np.where((moved >= low) & (moved <= high), moved, (low + high) / 2)
         # the number of right digits doubles with each step
         done = (np.abs(moved - root) <= 1e-8 * np.abs(root)).all()
         root = moved
@@ -97,7 +97,9 @@ class Spectrum:
         """Add ``vector vector'`` to the scatter."""
         part = vector @ self.basis
         limit = 8 * EPS * max(self.values[-1], part @ part)
-        for i in np.flatnonzero((np.diff(self.values) <= limit) & (part[:-1] != 0)):
+        for i in np.flatnonzero(np.diff(self.values) <= limit):
+            if not part[i]:
+                continue
             # equal eigenvalues: turn their plane until only the later direction is touched
             length = np.hypot(part[i], part[i + 1])
             c, s = part[i + 1] / length, part[i] / length
@@ -162,6 +164,11 @@ class Whitening:
         return [d if d < 2**63 else None for d in found]
 
 
+def _distinct(vectors: DataFrame) -> DataFrame:
+    """Each vector once, dealt over all tasks: the work on a vector is long for its few bytes."""
+    return stage(vectors.distinct().repartition(shuffle_partitions(vectors.sparkSession)), "distinct-vectors")
+
+
 def _total(vectors: DataFrame, take: Callable[[object, np.ndarray], object], join: Callable[[object, object], object]) -> dict[int, object]:
     """One state for each vector length: ``take`` adds a task's rows to it (None at first), ``join`` merges two.
 
@@ -250,7 +257,7 @@ def whiten(vectors: DataFrame, embedding: str = "embedding", components: int = 4
     finite = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & (F.size(embedding) > 0)
     whole = F.transform(embedding, lambda x: F.floor(x.cast("double") * SCALE))
     valid = vectors.where(finite).withColumn(units, whole)
-    models = vectors.sparkSession.sparkContext.broadcast(fit(stage(valid.select(units).distinct(), "distinct-vectors"), components))
+    models = vectors.sparkSession.sparkContext.broadcast(fit(_distinct(valid.select(units)), components))
 
     def compute(column: pa.Array) -> list[pa.Array]:
         lengths = np.asarray(column.value_lengths())
