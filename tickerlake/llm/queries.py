@@ -18,6 +18,7 @@ from tickerlake.llm import (
     language_id,
     line_dedup,
     packing,
+    phrases,
     pii,
     simhash,
     token_counts,
@@ -157,3 +158,9 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("vec_id", "n", "deviation", "identity_error", parts).select(
         "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
     )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The firmest phrases of each language."""
+    found = phrases.collocations(_read(spark, root, "documents", "text", "lang"))
+    return found.withColumn("rank", F.col("rank").cast("long"))
