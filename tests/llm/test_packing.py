@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from tickerlake.llm import packing, queries
 
 # Made-up texts: white space and marks of many kinds, special strings, capitals with odd lower cases.
-PARTS = ["a", "S", "'s", "'RE", ".", ",", "!", " ", " ", "\n", "\t", "́", "̇", "I", "İ", "Σ", "é", "1", "漢", "\x1c", "\xa0", "<|endoftext|>", "<|ENDOFTEXT|>", "K"]
+PARTS = ["a", "\x01", "S", "'s", "'RE", ".", ",", "!", " ", " ", "\n", "\t", "́", "̇", "I", "İ", "Σ", "é", "1", "漢", "\x1c", "\xa0", "<|endoftext|>", "<|ENDOFTEXT|>", "K"]
 
 
 @pytest.fixture(scope="module")

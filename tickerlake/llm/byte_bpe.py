@@ -27,7 +27,7 @@ from tickerlake.llm.columns import add_columns, texts_of
 #: How the vocabulary's public tokenizer cuts a text before merging; white space is Unicode's White_Space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 #: Encoded pre-tokens that one worker keeps, and their characters in all.
-CACHED, CACHED_CHARS = 400_000, 8_000_000
+CACHED, CACHED_CHARS = 150_000, 3_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -141,12 +141,13 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [self.pieces(t) for t in texts]
-        missing = set(chain.from_iterable(cut)).difference(self.cache)
+        distinct = set(chain.from_iterable(cut))
+        missing = distinct.difference(self.cache)
         self.chars += sum(map(len, missing))
         if len(self.cache) + len(missing) > CACHED or self.chars > CACHED_CHARS:
-            self.cache.clear()
-            missing = set(chain.from_iterable(cut))
-            self.chars = sum(map(len, missing))
+            # frequent pieces occur here too, and stay
+            self.cache = {piece: self.cache[piece] for piece in distinct.difference(missing)}
+            self.chars = sum(map(len, distinct))
         piece, last = b"", [0]
         for key in sorted(missing):  # neighbours share prefixes, whose entries stay as they are
             new, same = key.encode(), len(piece)

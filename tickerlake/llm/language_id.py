@@ -27,6 +27,8 @@ START = "▁"
 LONGEST_PIECE, LONGEST_WORD = 10, 40
 #: Labelled texts (as expected) that one language is learned from, and rounds of learning.
 TEXTS_PER_LANGUAGE, ROUNDS = 300, 3
+#: Distinct words scored at a time.
+WORDS = 10_000
 #: Probability of a letter that no piece covers, and least one of a piece: a longest word then stays above zero.
 UNKNOWN = LEAST = 1e-7
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -133,7 +135,9 @@ class LanguageModel:
         words, lengths, row, owner = _distinct_words(texts)
         if not len(words):
             return np.zeros((len(texts), len(self.languages)))
-        logs = np.log(self.word_chances(words, lengths))[row]
+        blocks = range(0, len(words), WORDS)  # each as wide as its first and longest word
+        chances = [self.word_chances(words[i : i + WORDS, : lengths[i]], lengths[i : i + WORDS]) for i in blocks]
+        logs = np.log(np.concatenate(chances))[row]
         total = np.stack([np.bincount(owner, logs[:, i], len(texts)) for i in range(logs.shape[1])], 1)
         shares = np.exp(total - total.max(1, keepdims=True))
         shares /= shares.sum(1, keepdims=True)

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructField, StructType
 
 from tickerlake.llm.byte_bpe import shared_file
-from tickerlake.llm.columns import slices, texts_of
+from tickerlake.llm.columns import slices
 from tickerlake.llm.staging import stage
 
 #: Sequences that one task holds open: at most this many times the capacity of token ids in memory.
@@ -34,7 +34,9 @@ OPEN = 256
 #: Tasks whose open sequences one task packs anew.
 MERGED = 32
 #: Chunks that one worker keeps, and the longest one kept.
-CACHED, LONGEST = 500_000, 64
+CACHED, LONGEST = 400_000, 64
+#: A character that is a token of its own.
+MARK = "\x01"
 
 
 class ChunkEncoder:
@@ -50,27 +52,45 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.cache: dict[str, bytes] = {}
 
-    def chunks(self, column: pa.Array) -> list[list[str]]:
+    def chunks(self, column: pa.Array) -> pa.ListArray:
         """The chunks of every text, in lower case and without the mark that ends a word, so that they repeat more often."""
+        column = column.fill_null("")
         if not pc.any(pc.match_substring(column, "<|")).as_py():  # special tokens count only as they are written
             column = pc.replace_substring_regex(pc.ascii_lower(column), r"([a-z])([.,;:!?])([ \n])", r"\1 \2\3")
-        return [t.replace("\n", " ").split(" ") for t in texts_of(column)]
+        return pc.split_pattern(pc.replace_substring(column, "\n", " "), " ")
+
+    def learn(self, chunks: list[str]) -> None:
+        """Add the ids of ``chunks`` to the cache; the library takes several at once, with a mark of one token between."""
+        ids_of = lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        (mark,) = ids_of([MARK])[0]
+        for start in range(0, len(chunks), 20_000):
+            block = chunks[start : start + 20_000]
+            plain = [chunk for chunk in block if MARK not in chunk]
+            joined = ids_of([f" {MARK} ".join(plain[i : i + 20]) for i in range(0, len(plain), 20)])
+            ids = np.fromiter(chain.from_iterable([*i, mark] for i in joined), np.int32)
+            ends, data = (np.flatnonzero(ids == mark) * 4).tolist(), ids.tobytes()
+            self.cache.update((chunk, data[a:b]) for chunk, a, b in zip(plain, [0, *(e + 4 for e in ends)], ends, strict=False))
+            odd = [chunk for chunk in block if MARK in chunk]
+            self.cache.update((chunk, array("i", i).tobytes()) for chunk, i in zip(odd, ids_of(odd), strict=True))
 
     def encode(self, column: pa.Array) -> list[np.ndarray]:
+        """Token ids of every text; null counts as empty."""
         cut = self.chunks(column)
-        distinct = set(chain.from_iterable(cut))
-        new = list(distinct.difference(self.cache))
+        coded = cut.flatten().dictionary_encode()
+        distinct, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        new = [chunk for chunk in distinct if chunk not in self.cache]
         if len(self.cache) + len(new) > CACHED:  # frequent chunks occur here too, and stay
-            self.cache = {chunk: self.cache[chunk] for chunk in distinct.intersection(self.cache)}
-        for start in range(0, len(new), 10_000):
-            block = new[start : start + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(block, add_special_tokens=False)
-            self.cache.update((chunk, array("i", e.ids).tobytes()) for chunk, e in zip(block, encoded, strict=True))
-        ids = [np.frombuffer(b"".join(map(self.cache.__getitem__, chunks)), np.int32) for chunks in cut]
+            self.cache = {chunk: self.cache[chunk] for chunk in distinct if chunk in self.cache}
+        self.learn(new)
+        known = [self.cache[chunk] for chunk in distinct]
         for chunk in new:
             if len(chunk) > LONGEST:
                 del self.cache[chunk]
-        return ids
+        ids, sizes = np.frombuffer(b"".join(known), np.int32), np.fromiter(map(len, known), np.int64, len(known)) // 4
+        ends = np.append(0, np.cumsum(sizes[codes]))
+        starts = (np.cumsum(sizes) - sizes)[codes] - ends[:-1]
+        whole = ids[np.repeat(starts, sizes[codes]) + np.arange(ends[-1])]
+        return np.split(whole, ends[cut.offsets.to_numpy()[1:-1] - cut.offsets[0].as_py()])
 
 
 class Piece(NamedTuple):
