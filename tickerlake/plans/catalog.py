@@ -144,3 +144,11 @@ def remaining_catalog(spark: SparkSession, assets: DataFrame, catalog: DataFrame
 def delete_series(spark: SparkSession, root: str, metric: str = "all", symbol: str | None = None) -> DataFrame:
     """The catalog after deleting one or all metrics of one or all listed assets."""
     return remaining_catalog(spark, _assets(spark, root), read_table(spark, root, "series_catalog"), metric, symbol)
+
+
+def catalog_changes(spark: SparkSession, assets: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each series that is due or registered, as ``kept`` (both), ``added`` or ``removed``."""
+    due = selected_series(spark, assets).select("key", F.lit(True).alias("_due"))
+    registered = catalog.select("key", F.lit(True).alias("_registered")).distinct()
+    action = F.when(F.col("_due").isNull(), "removed").when(F.col("_registered").isNull(), "added").otherwise("kept")
+    return due.join(registered, "key", "full").select("key", action.alias("action"))

@@ -162,6 +162,35 @@ def bollinger_week(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def breaches(bands: DataFrame, keys=PRICE_KEYS) -> DataFrame:
+    """Longest runs of neighbouring points on the same side of the bands.
+
+    ``bands`` holds ``symbol, ts_ms, price, upper_band, lower_band`` and the
+    snapshot ``keys``. A price counts as outside from a billionth of itself
+    on, which rounding cannot reach; a null price is inside and ends a run.
+    """
+    margin = F.abs("price") * 1e-9
+    side = F.when(F.col("price") - F.col("upper_band") > margin, "above").when(F.col("lower_band") - F.col("price") > margin, "below")
+    along = Window.partitionBy(*keys).orderBy("ts_ms")
+    sided = bands.withColumn("side", side)
+    turned = sided.withColumn("_new", (~F.col("side").eqNullSafe(F.lag("side").over(along))).cast("int"))
+    runs = turned.withColumn("_run", F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, 0))).where("side is not null")
+    return runs.groupBy(*keys, "symbol", "_run", "side").agg(
+        F.min("ts_ms").alias("start_ms"),
+        F.max("ts_ms").alias("end_ms"),
+        F.count(F.lit(1)).alias("points"),
+        F.when(F.col("side") == "above", F.max("price")).otherwise(F.min("price")).alias("extreme_price"),
+    ).select("symbol", "side", "start_ms", "end_ms", "points", "extreme_price")
+
+
+def band_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes in which each asset's price left its 4-day Bollinger bands, in its newest snapshot."""
+    pts = points(spark, root)
+    latest = latest_snapshot_index(pts).where("kind = 'price'").select("name")
+    prices = history(pts, kinds=("price",), names=latest).withColumnRenamed("value", "price")
+    return breaches(ind.bollinger_4d(prices, keys=PRICE_KEYS))
+
+
 BACKFILL_COLUMNS = [
     f"{m}_{f}" for f in FRAMES for m in ("ma", "sd", "upper", "lower")
 ]

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.labels import HISTORY_PRICE, HISTORY_VOLUME, LIVE_PRICE, LIVE_VOLUME, indicator_prefixes
-from tickerlake.functions.naming import key_metric
+from tickerlake.functions.naming import key_metric, key_symbol
 from tickerlake.operators import store as S
 from tickerlake.sources.tables import read_table
 
 LIVE_SERIES = {"price": LIVE_PRICE, "volume": LIVE_VOLUME}
 HISTORY_SERIES = {"price": HISTORY_PRICE, "volume": HISTORY_VOLUME}
+SERIES_KINDS = (HISTORY_PRICE, HISTORY_VOLUME, LIVE_PRICE, LIVE_VOLUME)
 MOVING_AVG_SERIES = {"points": "90_DAYS_MOVING_AVERAGE_4D"}
 BOLLINGER_SERIES = {"upper": "90_DAYS_UP_BOLLINGER_BAND_4D", "lower": "90_DAYS_LOW_BOLLINGER_BAND_4D"}
 
@@ -175,3 +176,28 @@ def series_freshness(spark: SparkSession, root: str) -> DataFrame:
         (F.col("_newest") - F.col("last_ts_s")).alias("lag_s"),
         F.coalesce(F.col("future_samples"), F.lit(0)).cast("bigint").alias("future_samples"),
     )
+
+
+def merged_series(spark: SparkSession, root: str) -> DataFrame:
+    """One continuous price and volume series per asset: stored history, then the live samples after its end.
+
+    Live names are scraped acronyms, which the ticker map turns into symbols.
+    Samples stamped later than they were written carry milliseconds by
+    mistake and are left out. Writes are reduced per stored key before the
+    map is joined, and the end of each history is a small table.
+    """
+    layers = F.create_map(*[F.lit(x) for x in (HISTORY_PRICE, "batch", HISTORY_VOLUME, "batch", LIVE_PRICE, "live", LIVE_VOLUME, "live")])
+    writes = S.valid_writes(_writes(spark, root)).where(F.col("ts_s") <= F.unix_seconds("written_at"))
+    writes = writes.where(F.instr("key", ":") > 0).withColumn("metric", key_metric("key")).where(F.col("metric").isin(*SERIES_KINDS))
+    order = F.struct("written_at", "write_id")
+    first = writes.groupBy("key", "metric", "ts_s").agg(F.min(order).alias("_at"), F.min_by("value", order).alias("value"))
+    first = first.select("_at", "value", "ts_s", key_symbol("key").alias("name"), layers[F.col("metric")].alias("source"), F.when(F.col("metric").endswith("PRICE"), "price").otherwise("volume").alias("kind"))
+
+    usd = read_table(spark, root, "tickers").where(F.col("ticker").endswith("-USD") & F.col("symbol").isNotNull())
+    usd = usd.select(F.expr("left(ticker, length(ticker) - 4)").alias("name"), F.lit("live").alias("source"), F.col("symbol").alias("_mapped"))
+    named = first.join(usd, ["name", "source"], "left").withColumn("symbol", F.coalesce("_mapped", "name"))
+    samples = named.groupBy("symbol", "kind", "source", "ts_s").agg(F.min_by("value", "_at").alias("value"))
+
+    ends = first.where("source = 'batch'").groupBy(F.col("name").alias("symbol"), "kind").agg(F.max("ts_s").alias("_end"))
+    joined = samples.join(ends, ["symbol", "kind"], "left")
+    return joined.where("source = 'batch' or _end is null or ts_s > _end").select("symbol", "kind", "ts_s", "value", "source")

@@ -97,13 +97,3 @@ def load_once(spark: SparkSession, snapshots: DataFrame, wh: Warehouse, seed_led
     record_loads(todo, wh.ledger)
     return {"files": todo.count(), "facts": facts.count(), "assets": assets.count()}
 
-
-CATALOG_SCHEMA = "key string, metric string, symbol string, labels map<string,string>"
-
-
-def register_series(spark: SparkSession, rows: DataFrame, catalog_path: str) -> DataFrame:
-    """Append new catalog rows, skipping keys already registered; running twice adds nothing."""
-    existing = read_or_empty(spark, catalog_path, CATALOG_SCHEMA).select("key")
-    fresh = rows.select("key", "metric", "symbol", "labels").join(existing, "key", "left_anti").checkpoint(eager=True)
-    append_table(fresh, catalog_path, ["key", "metric", "symbol", "labels"])
-    return fresh
