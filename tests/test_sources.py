@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerlake.plans import feed
 from tickerlake.sources import payloads as P
 from tickerlake.sources import quotes as Q
+from tickerlake.sources.history import read_parquet_snapshots
 
 # Made-up quote page for the test: a header row, a full row, a short row, entities and padding.
 PAGE = """<html><body><table class="other">no</table>
@@ -125,3 +126,17 @@ def test_json_strings_are_not_taken_for_objects_or_pairs(spark):
     acks = ['{"id": 1, "msg": "ON"}', '{"id": "1", "msg": "ON"}', '{"msg": "ON", "id": 1.0}']
     kept = Q.drop_control_frames(spark.createDataFrame([(a,) for a in acks], "line string"), {"id": 1, "msg": "ON"})
     assert [r.line for r in kept.collect()] == [acks[1]]
+
+
+def test_text_after_an_array_is_not_a_packet(spark):
+    # lines made up for the test
+    lines = ['[{"acronym":"A"}]', '[{"acronym":"B"}] x]', '[{"acronym":"C]"}] ', '[] []', '[{"acronym":"D","price":"]"}, [1]]']
+    packets = spark.createDataFrame([(i, None, line) for i, line in enumerate(lines)], "packet_id long, received_at timestamp, line string")
+    assert sorted(r.acronym for r in Q.read_quote_packets(packets).collect()) == ["A", "C]", "D"]
+
+
+def test_snapshot_paths_keep_their_names(spark, tmp_path):
+    folder = tmp_path / "price_90_days_A B+_2025-07-01_03-00.parquet"
+    spark.createDataFrame([(1000, 2.0)], "timestamp long, price double").write.parquet(str(folder))
+    path = read_parquet_snapshots(spark, [str(folder)]).first().file_path
+    assert path.split("/")[-2] == folder.name

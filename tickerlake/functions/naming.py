@@ -29,6 +29,11 @@ def last_segment(path) -> Column:
     return F.substring_index(as_col(path), "/", -1)
 
 
+def original_path(path) -> Column:
+    """A file's path as it was named: file metadata gives it percent-encoded."""
+    return F.url_decode(F.replace(as_col(path), F.lit("+"), F.lit("%2B")))
+
+
 def parent_dir(path) -> Column:
     """The path without its last ``/`` segment (empty when there is no ``/``)."""
     p = as_col(path)

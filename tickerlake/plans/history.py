@@ -14,6 +14,7 @@ from tickerlake.functions.labels import HISTORY_PRICE, HISTORY_VOLUME
 from tickerlake.functions.naming import dir_name, last_segment, parent_dir, with_history_identity
 from tickerlake.operators import indicators as ind
 from tickerlake.sources.history import SNAPSHOT_ID, history
+from tickerlake.sources.quotes import normalize_quotes
 from tickerlake.sources.tables import read_table
 
 # Window key of per-snapshot indicators: the snapshot directory name, which is
@@ -218,7 +219,7 @@ INDICATOR_METRICS = {
 }
 
 
-def indicator_samples(hist: DataFrame, order: tuple[str, ...] = ("ts_ms",), keys=PRICE_KEYS) -> DataFrame:
+def indicator_samples(hist: DataFrame, order: tuple[str, ...] = ("ts_ms",), keys=PRICE_KEYS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Store samples ``metric, symbol, ts_s, value`` of price, volume, means and bands.
 
     ``hist`` holds one price and one volume snapshot per symbol, with columns
@@ -226,6 +227,8 @@ def indicator_samples(hist: DataFrame, order: tuple[str, ...] = ("ts_ms",), keys
     (``ts_ms`` first). Price rows give the price and the six indicator
     series, volume rows the volume series. Null values are dropped; per
     ``(metric, symbol, ts_s)`` the first non-null value by ``order`` wins.
+    With several snapshots for a symbol each gives its own samples; ``keep``
+    names the snapshot columns that tell them apart.
 
     Everything runs inside the per-snapshot partitioning: the indicator
     window and the per-second pick share one sort, and only the history
@@ -241,7 +244,7 @@ def indicator_samples(hist: DataFrame, order: tuple[str, ...] = ("ts_ms",), keys
     columns = {"value": "value", **{c: c for c in INDICATOR_METRICS if c != "price"}}
     firsts = [F.first(c, ignorenulls=True).over(whole).alias(c) for c in columns]
     picked = wide.select(
-        "kind", "symbol", "ts_s", F.row_number().over(per_second).alias("_rn"), *firsts
+        "kind", "symbol", "ts_s", *keep, F.row_number().over(per_second).alias("_rn"), *firsts
     ).where(F.col("_rn") == 1)
     is_price = F.col("kind") == "price"
     entries = [F.struct(F.lit(HISTORY_PRICE).alias("metric"), F.when(is_price, F.col("value")).alias("value"))]
@@ -251,8 +254,8 @@ def indicator_samples(hist: DataFrame, order: tuple[str, ...] = ("ts_ms",), keys
         if c != "price"
     ]
     entries.append(F.struct(F.lit(HISTORY_VOLUME).alias("metric"), F.when(~is_price, F.col("value")).alias("value")))
-    long = picked.select("symbol", "ts_s", F.explode(F.array(*entries)).alias("_s"))
-    return long.select(F.col("_s.metric").alias("metric"), "symbol", "ts_s", F.col("_s.value").alias("value")).where(
+    long = picked.select("symbol", "ts_s", *keep, F.explode(F.array(*entries)).alias("_s"))
+    return long.select(F.col("_s.metric").alias("metric"), "symbol", "ts_s", F.col("_s.value").alias("value"), *keep).where(
         F.col("value").isNotNull()
     )
 
@@ -268,6 +271,21 @@ def refresh_indicators(spark: SparkSession, root: str) -> DataFrame:
     return refresh_samples(points(spark, root)).select("metric", "symbol", "ts_s", "value")
 
 
+def landed_samples(pts: DataFrame, quotes: DataFrame) -> DataFrame:
+    """All samples that landed files hold: ``metric, symbol, ts_s, value``.
+
+    History gives every snapshot's values and indicators; where snapshots
+    overlap the earliest one counts, then the one of most days, as if they
+    had been published when they were fetched. Quote snapshots give the live
+    series, the first scrape of a minute counting, then the smaller value.
+    """
+    stored = indicator_samples(history(pts), keep=("snapshot_ts", "days"))
+    stored = stored.groupBy("metric", "symbol", "ts_s").agg(F.min_by("value", F.struct("snapshot_ts", -F.col("days"))).alias("value"))
+    live = normalize_quotes(quotes, keep=("extraction_time",))
+    live = live.groupBy("metric", "symbol", "ts_s").agg(F.min(F.struct("extraction_time", "value")).getField("value").alias("value"))
+    return stored.unionByName(live)
+
+
 WEEKLY_FILE_COLUMNS = ("name", "kind", "symbol", "snapshot_ts", "ts_ms", "ts_s", "value", "ma_week", "upper_week", "lower_week")
 
 

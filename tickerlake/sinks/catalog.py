@@ -10,25 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.session import checkpoint_root
+from tickerlake.sinks.versions import finished_versions, version_folder
 
 CATALOG_SCHEMA = "key string, metric string, symbol string, labels map<string,string>"
 CATALOG_COLUMNS = [c.split()[0] for c in CATALOG_SCHEMA.split(", ")]
 
 
-def finished_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the complete ``version=<n>`` folders below ``path``, in order."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    root = hadoop.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    folders = [f.getPath() for f in fs.listStatus(root)] if fs.exists(root) else []
-    named = [(f.getName().removeprefix("version="), f) for f in folders if f.getName().startswith("version=")]
-    return sorted(int(n) for n, f in named if n.isdigit() and fs.exists(hadoop.Path(f, "_SUCCESS")))
-
-
-def version_folder(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/version={version}"
-
-
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The registered series; an absent catalog reads as empty."""
     versions = finished_versions(spark, path)

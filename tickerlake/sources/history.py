@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.functions.naming import dir_name, parent_dir, with_history_identity
+from tickerlake.functions.naming import dir_name, original_path, parent_dir, with_history_identity
 from tickerlake.functions.numbers import millis_to_seconds
 from tickerlake.session import ensure_utc, shuffle_partitions
 
@@ -35,7 +35,7 @@ def read_parquet_snapshots(spark: SparkSession, paths: Sequence[str]) -> DataFra
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("double"))
     return df.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        original_path("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
         F.col("timestamp").cast("bigint").alias("timestamp"),
         F.col("price").cast("double").alias("price"),
@@ -51,7 +51,7 @@ def read_csv_snapshots(spark: SparkSession, paths: Sequence[str], schema: str =
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("double"))
     return df.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        original_path("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
         F.col("timestamp").cast("bigint").alias("timestamp"),
         F.col("price").cast("double").alias("price"),
