@@ -130,7 +130,7 @@ def test_json_strings_are_not_taken_for_objects_or_pairs(spark):
 
 def test_text_after_an_array_is_not_a_packet(spark):
     # lines made up for the test
-    lines = ['[{"acronym":"A"}]', '[{"acronym":"B"}] x]', '[{"acronym":"C]"}] ', '[] []', '[{"acronym":"D","price":"]"}, [1]]']
+    lines = ['[{"acronym":"A"}]', '[{"acronym":"B"}] x]', '[{"acronym":"C]"}] ', '[] []', '[{"acronym":"E"}],[1]', '[{"acronym":"F"}]],[1]', '[{"acronym":"G"}]},{"b":[1]', '[{"acronym":"D","price":"]"}, [1]]']
     packets = spark.createDataFrame([(i, None, line) for i, line in enumerate(lines)], "packet_id long, received_at timestamp, line string")
     assert sorted(r.acronym for r in Q.read_quote_packets(packets).collect()) == ["A", "C]", "D"]
 
