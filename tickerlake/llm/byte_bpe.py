@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 from array import array
-from functools import lru_cache
 from itertools import chain
 from math import inf
 
@@ -22,7 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
 
-from tickerlake.llm.columns import add_columns, texts_of
+from tickerlake.llm.columns import add_columns, keep, texts_of
 
 #: How the vocabulary's public tokenizer cuts a text before merging; white space is Unicode's White_Space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
@@ -158,12 +157,6 @@ class TextEncoder:
         return [np.frombuffer(b"".join(map(self.cache.__getitem__, pieces)), np.int32) for pieces in cut]
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(path: str) -> TextEncoder:
-    """One encoder for all tasks of a worker process, so that later ones find known pieces."""
-    return TextEncoder(read_ranks(path))
-
-
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     """An Arrow column with one list of ids for each row."""
     offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
@@ -202,7 +195,8 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", output: str = "
     name = shared_file(docs, ranks_path)
 
     def prepare():
-        encoder = _worker_encoder(SparkFiles.get(name))
+        # kept for the worker's next tasks, which then find known pieces
+        encoder = keep(__name__, SparkFiles.get(name), lambda path: TextEncoder(read_ranks(path)))
         return lambda column: [_lists(encoder.encode(texts_of(column)))]
 
     return add_columns(docs, text, [StructField(output, ArrayType(IntegerType()))], prepare)

@@ -28,6 +28,24 @@ def texts_of(column: pa.Array) -> list[str]:
     return [t or "" for t in column.to_pylist()]
 
 
+#: What this worker process keeps between tasks, by the module whose tasks use it.
+_kept: dict[str, tuple[str, object]] = {}
+
+
+def keep(module: str, source: str, make: Callable[[str], object]) -> object:
+    """``make(source)``, which the worker keeps for the next tasks of ``module`` with the same source."""
+    if module not in _kept or _kept[module][0] != source:
+        _kept[module] = source, make(source)
+    return _kept[module][1]
+
+
+def free_others(module: str) -> None:
+    """Free what the worker keeps for other modules: the first task of a new stage needs the memory itself."""
+    for other in _kept.keys() - {module}:
+        del _kept[other]
+    pa.default_memory_pool().release_unused()
+
+
 def add_columns(
     df: DataFrame,
     source: str,
@@ -45,6 +63,7 @@ def add_columns(
     names = [f.name for f in kept]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_others(prepare.__module__)
         compute = prepare()
         for batch in batches:
             for part in slices(batch):
