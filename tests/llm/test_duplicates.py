@@ -139,6 +139,16 @@ def test_hard_wrapped_passages_are_found_whole(spark):
     assert {r.doc_id: r.text for r in rows} == expected
 
 
+def test_shared_passages_beside_columns_of_any_name(spark):
+    passage = "\n".join(" ".join(f"{word}{i}" for i in range(25)) for word in "ab")
+    schema = "doc_id long, text string, found int, _found int, key int, row int, `a.b` int, Lines_Removed string"
+    docs = spark.createDataFrame([(i, f"{passage}\nend {i}", 1, 2, 3, 4, 5, "6") for i in range(3)], schema)
+    rows = remove_shared_passages(docs).orderBy("doc_id").collect()
+    assert [(r.text, r.lines_removed) for r in rows] == [(f"{passage}\nend 0", 0), ("end 1", 2), ("end 2", 2)]
+    assert {tuple(r)[2:7] for r in rows} == {(1, 2, 3, 4, 5)}
+    assert remove_shared_passages(docs.limit(0)).count() == 0
+
+
 def test_window_hash_depends_on_every_line():
     lines = [f"{i} b c d e f g h i j" for i in range(8)]
     hashes = lambda lines: {(low, end): h for h, low, end in windows(lines, [10] * len(lines))}

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerlake.llm.columns import slices
+from tickerlake.llm.columns import free_others, slices
 from tickerlake.llm.staging import stage
 
 #: Word bytes stay (A-Z in lower case), all others become blanks.
@@ -87,6 +87,7 @@ def winnow(texts: DataFrame, spans: list[int] | None = None, sieve: np.ndarray |
     names = [c for c in texts.columns if c != "text"]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_others(__name__)
         winnower = Winnower()
         for batch in batches:
             for part in slices(batch):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tickerlake.llm.columns import slices, texts_of
+from tickerlake.llm.columns import free_others, slices, texts_of
 from tickerlake.llm.staging import stage
 
 #: Fewest words that make a passage.
@@ -61,6 +61,7 @@ def _windows_of(text: str) -> tuple[list[str], Iterator[tuple[int, int, int]]]:
 
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    free_others(__name__)
     for batch in batches:
         for part in slices(batch):
             found = [w[0] for t in texts_of(part.column("text")) for w in _windows_of(t)[1]]
@@ -123,7 +124,8 @@ def remove_shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     the smallest id, or the first one inside that document, stays; so the first of
     several equal documents stays whole and the others end up empty. Rows that share
     both id and text are one document. Null texts stay null, and shorter repeated
-    runs, such as headings, stay where they are.
+    runs, such as headings, stay where they are. No rows give no rows, and columns
+    already named as the appended ones are replaced.
     """
     key = F.xxhash64(F.col(doc_id), F.col(text))
     rows = docs.select(F.col(doc_id).alias("id"), key.alias("key"), F.col(text).alias("text")).where("text is not null")
@@ -134,19 +136,22 @@ def remove_shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     free = F.when(F.col("first.key") == F.col("key"), F.greatest("at", F.col("first.at") + F.col("size"))).otherwise(F.col("at"))
     copies = found.join(firsts, "window").where(F.col("first") != place)
     runs = copies.select("key", F.struct(free.alias("low"), (F.col("at") + F.col("size")).alias("high")).alias("run"))
-    found = runs.groupBy("key").agg(F.collect_set("run").alias("_found"))
+    found = runs.groupBy("key").agg(F.collect_set("run").alias("found"))
 
     fields = [f for f in docs.schema.fields if f.name.lower() not in ("lines_removed", "words_removed")]
     names = [f.name for f in fields]
-    column = next(n for n in names if n.lower() == text.lower())
+    column = next(i for i, n in enumerate(names) if n.lower() == text.lower())
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                cut = [_cut(t, f) for t, f in zip(part.column(column).to_pylist(), part.column("_found").to_pylist(), strict=True)]
+                columns = part.column("row").flatten()
+                cut = [_cut(t, f) for t, f in zip(columns[column].to_pylist(), part.column("found").to_pylist(), strict=True)]
                 texts, lines, words = list(zip(*cut, strict=True)) or [()] * 3
-                made = {column: pa.array(texts, pa.string())}
-                yield pa.RecordBatch.from_arrays([made.get(n, part.column(n)) for n in names] + [pa.array(lines, pa.int64()), pa.array(words, pa.int64())], [*names, "lines_removed", "words_removed"])
+                columns[column] = pa.array(texts, pa.string())
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(lines, pa.int64()), pa.array(words, pa.int64())], [*names, "lines_removed", "words_removed"])
 
-    joined = docs.select(*names, key.alias("_key")).join(found.withColumnRenamed("key", "_key"), "_key", "left").drop("_key")
+    # the row stays in a struct of its own, so that its columns may have any name
+    whole = docs.select(key.alias("key"), F.struct(*(F.col(f"`{n}`") for n in names)).alias("row"))
+    joined = whole.join(found, "key", "left").select("row", "found")
     return joined.mapInArrow(apply, StructType([*fields, StructField("lines_removed", LongType()), StructField("words_removed", LongType())]))
