@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from tickerlake.llm import language_id, pii, queries, toxicity, url_filters
 
@@ -70,6 +71,45 @@ def test_field_adds_spans_beside_the_patterns(spark):
     assert [[(s.kind, s.pattern) for s in r.spans] for r in rows] == [[("phone", False)], [("secret", False)], [("email", True)], [], [], []]
 
 
+def test_field_reads_assigned_words_and_spelled_addresses():
+    field = pii.SegmentField().learn(pii.example_lines())
+    found = lambda text: [(s["kind"], text[s["start"] : s["end"]]) for s in pii.all_spans(text, field)]
+    # all made up for this test
+    assert found("my password=correcthorse is old") == [("secret", "password=correcthorse")]
+    assert found("write to ann @ example.org today") == [("email", "ann @ example.org")]
+    assert found("write to ann at example dot org today") == [("email", "ann at example dot org")]
+    assert found("the dot on the map and a secret: nobody came at 9 or 10") == []
+
+
+def test_best_segmentation_equals_the_best_of_all():
+    r = random.Random(7)
+    field = pii.SegmentField().learn(pii.example_lines(60))
+
+    def splits(start, n):
+        if start == n:
+            yield []
+        for end in range(start + 1, min(n, start + pii.SEGMENT) + 1):
+            for kind in pii.KINDS if end - start > 1 else ("", *pii.KINDS):
+                for rest in splits(end, n):
+                    yield [(start, end, kind), *rest]
+
+    for _ in range(12):
+        words = [r.choice(["call", "555", "(988)", "a", "@", "b.org", "at", "dot"]) for _ in range(4)]
+        score = {(a, b, k): s for a, b, k, _, s in field._scored(field.candidates(words))}
+        total = lambda cut: sum(score[s] for s in cut)
+        best = field.best(words)
+        whole = best + [(i, i + 1, "") for i in range(4) if not any(a <= i < b for a, b, _ in best)]
+        assert abs(total(whole) - max(map(total, splits(0, 4)))) < 1e-9
+
+
+def test_long_runs_take_linear_time():
+    field = pii.SegmentField().learn(pii.example_lines(60))
+    for text in ("7" * 1_000_000, "7 " * 20_000, "a@" * 20_000, "1." * 100_000, "x" * 1_000_000 + "@"):
+        start = time.process_time()
+        pii.all_spans(text, field)
+        assert time.process_time() - start < 30
+
+
 def test_blocks_reach_aliases_and_explicit_allows_stay(spark):
     page = lambda i, url, html=None: (i, url, html)
     pages = spark.createDataFrame([

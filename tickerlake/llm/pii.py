@@ -1,7 +1,7 @@
 """Personal data: exact patterns, and a semi-Markov conditional random field for the rest.
 
 Patterns find email addresses, IP addresses, card and phone numbers. Around
-every digit or at sign the field then scores whole candidate segments of a few
+every digit, at sign, assigned password and spelled dot the field then scores whole candidate segments of a few
 words, by what the segment looks like as one piece, and picks boundaries and
 kinds together. It adds phone numbers written without a country code, spelled
 or spaced addresses, and credentials such as access keys and passwords.
@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import accumulate
 from math import exp
 
 import pyarrow as pa
@@ -23,14 +25,15 @@ from tickerlake.llm.columns import add_columns, texts_of
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 SPANS = "spans array<struct<kind:string, start:int, end:int, pattern:boolean>>"
-#: Words in one segment at most, letters of a word that count, and words scored together.
-SEGMENT, WORD, ISLAND = 4, 200, 12
+#: Words in one segment at most.
+SEGMENT = 5
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _domain = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+").match
 #: Whatever can hold an IP address, card or phone number: each such run is searched alone.
 _numbers = re.compile(r"\+?[0-9][\x20().0-9-]*").finditer
-_ip = re.compile(r"[0-9]++(?:\.[0-9]+){3}").finditer
+#: Only tried where a run of digits starts: a later start could not match either.
+_ip = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}").finditer
 _card = re.compile(r"[0-9](?:[\x20-]?[0-9])+").finditer
 _phone = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]").match
 
@@ -41,7 +44,7 @@ def _luhn(digits: str) -> bool:
 
 
 def _digits(text: str) -> str:
-    return "".join(c for c in text if "0" <= c <= "9")
+    return re.sub(r"[^0-9]+", "", text)
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
@@ -75,30 +78,43 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return [(k, a, b) for k in KINDS for a, b in found[k]]
 
 
+#: What a word looks like that may belong to personal data: a digit, an at sign, an assigned credential, a spelled dot.
+_sign = re.compile(r"[0-9@]|(?i:(?:pass(?:word|wd)?|pwd|token|secret|api_?key)[=:]|(?<=\s)[(\[]?dot[)\]]?(?=\s))").search
+_word = re.compile(r"\S+").match
+
+
+def _before(text: str, end: int, floor: int) -> tuple[int, int] | None:
+    """The word that ends before ``end``, if one space parts them and it starts at ``floor`` or later."""
+    high = end - 1
+    if high <= floor or not text[high].isspace() or text[high - 1].isspace():
+        return None
+    low = high
+    while low > floor and not text[low - 1].isspace():
+        low -= 1
+    return low, high
+
+
 def islands(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of words around digits and at signs, with the word before; long words and runs are cut."""
+    """Runs of whole words around every sign of personal data: up to three words before it and one after."""
     words: list[tuple[int, int]] = []
-    for m in re.finditer(r"[0-9@]", text):
-        at = m.start()
-        if words and at < words[-1][1]:
-            continue
-        low, high = at, at + 1
-        floor = max(at - WORD, words[-1][1] if words else 0)
-        while low > floor and not text[low - 1].isspace():
+    at = 0
+    while sign := _sign(text, at):
+        done = words[-1][1] if words else 0
+        low = sign.start()
+        while low > done and not text[low - 1].isspace():
             low -= 1
-        while high < min(len(text), at + WORD) and not text[high].isspace():
-            high += 1
-        near = words and low - words[-1][1] <= 1 and len(words) < ISLAND
-        if not near:
-            if words:
-                yield words
+        near = [(low, _word(text, low).end())]
+        while len(near) < 4 and (word := _before(text, near[0][0], done)):
+            near.insert(0, word)
+        at = near[-1][1]
+        after = _word(text, at + 1)
+        if after and not _sign(text, at, after.end()):
+            near.append(after.span())
+        if words and near[0][0] - done > 1:
+            yield words
             words = []
-            for _ in range(2):  # what stands before tells a password from a number
-                before = re.search(r"(\S{1,30})\s$", text[max(0, (words[0][0] if words else low) - 31) : words[0][0] if words else low])
-                if before:
-                    end = (words[0][0] if words else low) - 1
-                    words.insert(0, (end - len(before.group(1)), end))
-        words.append((low, high))
+        words += near
+        at = near[-1][1]
     if words:
         yield words
 
@@ -110,15 +126,23 @@ def features(segment: str, before: str) -> list[str]:
     shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "9", core))
     return [
         f"shape {shape[:24]}", f"digits {min(digits, 20)}", f"words {segment.count(' ')}",
-        f"key {bool(re.fullmatch(r'[A-Z0-9]{16,}', core)) and 0 < digits < len(core)}", f"hex {bool(re.fullmatch(r'(?=.*[a-f])(?=.*[0-9])[0-9a-f]{16,}', core))}",
-        f"assign {bool(_assigned(core))}",
+        f"credential {next((name for name, test in _CREDENTIALS.items() if test(core)), None)}",
+        f"address {next((name for name, test in _ADDRESSES.items() if test(core)), None)}",
         f"at {'@' in core} {'.' in core}", f"card {13 <= digits <= 19 and _luhn(_digits(segment))}",
         f"ip {core.count('.') == 3 and core.replace('.', '').isdigit()}",
         f"before {re.sub(r'[0-9]+', '9', before.lower())[-12:] if before.lower().strip(':=') in _CUES else '-'}",
     ]
 
 
-_assigned = re.compile(r"(?i)(pass(word|wd)?|token|secret|api_?key|pwd)\s*[=:]").match
+_CREDENTIALS = {
+    "assigned": re.compile(r"(?i)(pass(word|wd)?|token|secret|api_?key|pwd)(\s*=|:)\s?\S").match,
+    "key": re.compile(r"(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{16,}").fullmatch,
+    "hex": re.compile(r"(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{16,}").fullmatch,
+}
+_ADDRESSES = {
+    "spelled": re.compile(r"(?i)[\w.+-]++ [(\[]?at[)\]]? [\w-]++ [(\[]?dot[)\]]? [a-z]+").fullmatch,
+    "spaced": re.compile(r"[\w.+-]++ ?@ ?[\w-]++(?:\.[\w-]++)+").fullmatch,
+}
 #: Words that announce personal data or a credential.
 _CUES = frozenset("= phone tel call mobile fax card visa ip host email mail password token secret key version".split())
 
@@ -138,15 +162,17 @@ def example_lines(count: int = 600) -> list[tuple[list[str], list[tuple[int, int
     make = [
         ("phone", lambda: r.choice(["({}) {}-{}", "{}-{}-{}", "{} {} {}", "+1 ({}) {}-{}"]).format(number(3), number(3), number(4))),
         ("email", lambda: r.choice(["{}.{}@{}.example.com", "{}{} @ {}.org", "{}{}@{}.net"]).format(word(), number(2), word())),
+        ("email", lambda: r.choice(["{} @ {}.org", "{} at {} dot org", "{} (at) {} (dot) com"]).format(word(), word())),
         ("ip", lambda: ".".join(str(r.randint(1, 255)) for _ in range(4))),
         ("card", lambda: r.choice([card(), " ".join(re.findall("....", card()))])),
-        ("secret", lambda: r.choice(["AKIA" + "".join(r.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in range(16)), "password=" + hexa(18), f'token = "{hexa(40)}"', "api_key: " + hexa(32)])),
+        ("secret", lambda: r.choice(["AKIA" + "".join(r.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in range(16)), "password=" + hexa(18), "password=" + word() + word(), "pwd:" + word(), f'token = "{hexa(40)}"', "api_key: " + hexa(32)])),
         ("", lambda: r.choice([number(r.randint(1, 6)), number(1) + "." + number(1) + ".", number(4) + ",", f"{number(2)}:{number(2)}", f"{number(4)}-{number(2)}-{number(2)}", f"{number(3)},{number(3)}", word() + number(2), "$" + number(3), number(2) + "%", f"{number(1)}.{number(1)}.{number(1)}", number(10)])),
+        ("", lambda: r.choice(["the dot on", "password: " + word(), "a dot of", "@ " + word(), "token: the"])),
     ]
     lines = []
     for _ in range(count):
         words, labels = [word(), r.choice([word(), "call", "version", "ip", "phone"])], []
-        for kind, made in r.choices(make, [2, 2, 1, 1, 2, 5], k=r.randint(1, 2)):
+        for kind, made in r.choices(make, [2, 2, 1, 1, 1, 3, 5, 2], k=r.randint(1, 2)):
             parts = (made() + r.choice(["", "", ".", ","])).split(" ")
             if kind:
                 labels.append((len(words), len(words) + len(parts), kind))
@@ -158,7 +184,7 @@ def example_lines(count: int = 600) -> list[tuple[list[str], list[tuple[int, int
 
 
 class SegmentField:
-    """Weights of segment features for every kind; segments of no kind are single words."""
+    """Weights of segment features for every kind; segments of no kind are single words, and score zero."""
 
     def __init__(self, weights: dict[tuple[str, str], float] | None = None):
         self.weights = weights or {}
@@ -168,19 +194,20 @@ class SegmentField:
             for start in range(max(0, end - SEGMENT), end):
                 yield start, end, features(" ".join(words[start:end]), words[start - 1] if start else "")
 
-    def _scored(self, words: list[str]) -> list[tuple[int, int, str, list[str], float]]:
+    def _scored(self, candidates: Iterable[tuple[int, int, list[str]]]) -> Iterator[tuple[int, int, str, list[str], float]]:
         get = self.weights.get
-        return [
-            (a, b, kind, seen, sum(get((f, kind), 0.0) for f in seen))
-            for a, b, seen in self.candidates(words)
-            for kind in (KINDS if b - a > 1 else ("", *KINDS))
-        ]
+        for a, b, seen in candidates:
+            if b - a == 1:
+                yield a, b, "", [], 0.0
+            for kind in KINDS:
+                yield a, b, kind, seen, sum(get((f, kind), 0.0) for f in seen)
 
-    def learn(self, lines, rounds: int = 6, rate: float = 0.2) -> SegmentField:
+    def learn(self, lines, rounds: int = 8, rate: float = 0.5) -> SegmentField:
         """Raise the likelihood of the labelled segmentations, a line at a time."""
+        lines = [(words, labels, list(self.candidates(words))) for words, labels in lines]
         for step in range(rounds):
-            for words, labels in lines:
-                scored = self._scored(words)
+            for words, labels, candidates in lines:
+                scored = list(self._scored(candidates))
                 forward, backward = [1.0] + [0.0] * len(words), [0.0] * len(words) + [1.0]
                 for a, b, _, _, s in scored:
                     forward[b] += forward[a] * exp(s)
@@ -191,13 +218,13 @@ class SegmentField:
                     change = ((a, b, kind) in truth) - forward[a] * exp(s) * backward[b] / forward[-1]
                     if abs(change) > 1e-4:
                         for f in seen:
-                            self.weights[f, kind] = max(-5.0, min(5.0, self.weights.get((f, kind), 0.0) + rate / (1 + step) * change))
+                            self.weights[f, kind] = max(-9.0, min(9.0, self.weights.get((f, kind), 0.0) + rate / (1 + step) * change))
         return self
 
     def best(self, words: list[str]) -> list[tuple[int, int, str]]:
         """The most likely segmentation, without its segments of no kind."""
         best: list = [(0.0, None)] + [(float("-inf"), None)] * len(words)
-        for a, b, kind, _, s in self._scored(words):
+        for a, b, kind, _, s in self._scored(self.candidates(words)):
             if best[a][0] + s > best[b][0]:
                 best[b] = (best[a][0] + s, (a, b, kind))
         segments, end = [], len(words)
@@ -212,12 +239,14 @@ def all_spans(text: str, field: SegmentField) -> list[dict]:
     known = pattern_spans(text)
     spans = [(k, a, b, True) for k, a, b in known]
     taken = sorted((a, b) for _, a, b in known)
+    ends = list(accumulate((b for _, b in taken), max))
     for words in islands(text):
         for i, j, kind in field.best([text[a:b] for a, b in words]):
             low, high = words[i][0], words[j - 1][1]
             while high > low and text[high - 1] in ".,;:!?":
                 high -= 1
-            if not any(a < high and low < b for a, b in taken):
+            earlier = bisect_left(taken, (high,))  # patterns that start before the segment ends
+            if not earlier or ends[earlier - 1] <= low:
                 spans.append((kind, low, high, False))
     spans.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
     return [{"kind": k, "start": a, "end": b, "pattern": p} for k, a, b, p in spans]
