@@ -9,7 +9,7 @@ import xxhash
 from tickerlake.llm.decontamination import contamination
 from tickerlake.llm.embedding_dedup import near_vectors
 from tickerlake.llm.line_dedup import remove_shared_passages, windows
-from tickerlake.llm.simhash import near_duplicates
+from tickerlake.llm.simhash import near_duplicates, near_pairs
 
 
 def lower(text):
@@ -49,6 +49,13 @@ def test_simhash_groups(spark):
     assert {r.doc_id: (r.fingerprint % (1 << 64), r.component_id) for r in rows} == {i: (prints[i], expected[i]) for i in range(len(texts))}
 
 
+def test_fingerprint_variants_are_not_broadcast(spark):
+    prints = spark.createDataFrame([(0,), (15,), (31,), (-1,)], "fingerprint long")
+    pairs = near_pairs(prints, 4)
+    assert {tuple(p) for p in pairs.collect()} == {(0, 15), (15, 31)}
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_contamination_finds_every_window(spark):
     r = random.Random(4)
     text = lambda n: " ".join(r.choice(["a", "b", "ß", "C", "1"]) for _ in range(r.randint(0, n)))

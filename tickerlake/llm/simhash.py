@@ -84,7 +84,8 @@ def near_pairs(prints: DataFrame, bits: int, fingerprint: str = "fingerprint") -
     once = F.col("lowest") | (differ.bitwiseAND(F.col("blank")) != 0)
     for i, mask in enumerate(segments[:-1]):
         once &= (F.col("segment") <= i) | (F.bit_count(differ.bitwiseAND(_long(mask))) > 1)
-    met = index.join(other, ["mask", "rest"])
+    # Spark's estimate of the index leaves out its many variants; as a broadcast they would fill the driver's memory
+    met = index.join(other.hint("merge"), ["mask", "rest"])
     return met.where((F.col("a") < F.col("b")) & (F.bit_count(differ) <= bits) & once).select("a", "b")
 
 
