@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 #: Bytes of one slice handed to a row function, so that its working memory does not follow the batch size.
@@ -28,6 +28,13 @@ def texts_of(column: pa.Array) -> list[str]:
     return [t or "" for t in column.to_pylist()]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark fill Arrow batches by size, unless the session names a limit: ten thousand long texts are too much at once."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, str(SLICE_BYTES))
+
+
 #: What this worker process keeps between tasks, by the module whose tasks use it.
 _kept: dict[str, tuple[str, object]] = {}
 
@@ -57,6 +64,7 @@ def add_columns(
     ``prepare`` runs once per task and returns the function that turns a slice
     of the source column into one array for each field.
     """
+    bound_batches(df.sparkSession)
     source = next(f.name for f in df.schema.fields if f.name.lower() == source.lower())
     new = {f.name.lower() for f in fields}
     kept = [f for f in df.schema.fields if f.name.lower() not in new]
