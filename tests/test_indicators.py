@@ -43,6 +43,22 @@ def test_frame_sizes_hold_n_plus_one_rows(spark, preceding, mean, sd):
     assert last.sd == pytest.approx(sd, abs=1e-6)
 
 
+def test_long_frames_equal_sliding_ones_without_going_through_them_row_by_row(spark):
+    rnd = random.Random(3)
+    prices = [None if rnd.random() < 0.1 else 50_000 + rnd.random() for _ in range(400)]
+    df = series(spark, prices).unionByName(series(spark, [0.1] * 200, "EVEN")).unionByName(series(spark, [None] * 5, "NONE"))
+    got = ind.bollinger_frames(df, "price", ["symbol"], ["ts"], {"4d": 96, "week": 168})
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "lag(" in plan and "currentrow" not in plan
+    for name, preceding in (("4d", 96), ("week", 168)):
+        w = Window.partitionBy("symbol").orderBy("ts").rowsBetween(-preceding, 0)
+        got = got.withColumn(f"want_ma_{name}", F.avg("price").over(w)).withColumn(f"want_sd_{name}", F.coalesce(F.stddev_samp("price").over(w), F.lit(0.0)))
+    for r in got.collect():
+        for c in ("ma_4d", "sd_4d", "ma_week", "sd_week"):
+            assert (r[c] is None) == (r[f"want_{c}"] is None)
+            assert r[c] is None or r[c] == pytest.approx(r[f"want_{c}"], rel=1e-9, abs=0)
+
+
 def test_null_holds_place_and_empty_input(spark):
     df = ind.bollinger(series(spark, [None, 4.0, None, 8.0]), "price", ["symbol"], ["ts"], 1)
     got = [(r.ma, r.sd) for r in df.orderBy("ts").collect()]

@@ -32,29 +32,78 @@ PRECEDING_WEEK = 168
 SHORT_PRECEDING = (5, 10, 30)
 
 
-def _window(keys: Sequence[str], order: Sequence, preceding: int):
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(-preceding, Window.currentRow)
+#: Moments of no rows, for look-ups before a key's first row.
+_NONE = "named_struct('n', 0D, 'total', 0D, 'mean', 0D, 'm2', 0D)"
 
 
-def mean_over(value, w) -> Column:
-    return F.avg(value).over(w)
+def _joined(df: DataFrame, parts: Sequence[Column], name: str) -> DataFrame:
+    """Add the moments of several runs of rows together as column ``name``.
 
+    Moments are a struct of ``n`` values, their ``total`` and ``mean``, and
+    ``m2``, the sum of squared distances from the mean.
+    """
+    columns = [f"_part{i}" for i in range(len(parts))]
+    df = df.select("*", *[p.alias(c) for p, c in zip(parts, columns, strict=True)])
+    runs = [F.col(c) for c in columns]
+    near = F.lit(0.0)
+    for r in runs:
+        near = F.when(r["n"] > 0, r["mean"]).otherwise(near)
+    df = df.withColumn("_n", sum(r["n"] for r in runs)).withColumn("_near", near)
+    # distances from a mean nearby keep equal values exactly without deviation
+    df = df.withColumn("_mean", F.col("_near") + sum(r["n"] * (r["mean"] - F.col("_near")) for r in runs) / F.greatest("_n", F.lit(1.0)))
+    apart = sum(r["n"] * (r["mean"] - F.col("_mean")) * (r["mean"] - F.col("_mean")) for r in runs)
+    moments = F.struct(
+        F.col("_n").alias("n"), sum(r["total"] for r in runs).alias("total"), F.col("_mean").alias("mean"), (sum(r["m2"] for r in runs) + apart).alias("m2")
+    )
+    return df.withColumn(name, moments).drop(*columns, "_n", "_near", "_mean")
+
+
+def trailing_moments(df: DataFrame, value: str, keys: Sequence[str], order: Sequence, frames: dict[str, int]) -> DataFrame:
+    """Add mean ``ma_<name>`` and sample deviation ``sd_<name>`` over each of the ``frames``.
 
-def stddev_over(value, w) -> Column:
-    """Sample deviation over the frame, 0 below two values."""
-    return F.coalesce(F.stddev_samp(value).over(w), F.lit(0.0))
+    A frame is put together from runs of 1, 4, 16, ... rows, and each run from
+    four shorter ones, so a row costs a few look-ups where a sliding
+    aggregate would go through its whole frame again. All look-ups share one
+    partitioning and one sort.
+    """
+    along = Window.partitionBy(*keys).orderBy(*order)
+    v = F.col(value).cast("double")
+    known = F.coalesce(v, F.lit(0.0))
+    one = F.struct(F.when(v.isNull(), 0.0).otherwise(1.0).alias("n"), known.alias("total"), known.alias("mean"), F.lit(0.0).alias("m2"))
+    runs = {1: "_run1"}
+    out = df.withColumn("_run1", one)
+    before = lambda run, rows: F.expr(f"lag({run}, {rows}, {_NONE})").over(along) if rows else F.col(run)
+    while 4 * max(runs) <= max(frames.values()) + 1:
+        size = max(runs)
+        out = _joined(out, [before(runs[size], i * size) for i in range(4)], f"_run{4 * size}")
+        runs[4 * size] = f"_run{4 * size}"
+    for name, preceding in frames.items():
+        parts, done = [], 0
+        for size in sorted(runs, reverse=True):
+            while done + size <= preceding + 1:
+                parts.append(before(runs[size], done))
+                done += size
+        out = _joined(out, parts, f"_frame_{name}")
+    columns = []
+    for name in frames:
+        m = F.col(f"_frame_{name}")
+        columns += [
+            F.when(m["n"] > 0, m["total"] / m["n"]).alias(f"ma_{name}"),
+            F.when(m["n"] > 1, F.sqrt(m["m2"] / (m["n"] - 1))).otherwise(0.0).alias(f"sd_{name}"),
+        ]
+    return out.select(*df.columns, *columns)
 
 
 def moving_avg(df: DataFrame, value: str, keys: Sequence[str], order: Sequence, preceding: int, out: str = "ma") -> DataFrame:
     """Mean of ``value`` over the row and up to ``preceding`` rows before it."""
-    return df.withColumn(out, mean_over(F.col(value), _window(keys, order, preceding)))
+    return trailing_moments(df, value, keys, order, {"": preceding}).drop("sd_").withColumnRenamed("ma_", out)
 
 
 def moving_stddev(
     df: DataFrame, value: str, keys: Sequence[str], order: Sequence, preceding: int, out: str = "sd"
 ) -> DataFrame:
     """Sample deviation of ``value`` over the frame; 0 where undefined."""
-    return df.withColumn(out, stddev_over(F.col(value), _window(keys, order, preceding)))
+    return trailing_moments(df, value, keys, order, {"": preceding}).drop("ma_").withColumnRenamed("sd_", out)
 
 
 def bollinger(
@@ -67,14 +116,8 @@ def bollinger(
     names: tuple[str, str, str, str] = ("ma", "sd", "upper_band", "lower_band"),
 ) -> DataFrame:
     """Mean ± k sample deviations over the frame; the lower band may be negative."""
-    ma, sd, up, low = names
-    w = _window(keys, order, preceding)
-    return (
-        df.withColumn(ma, mean_over(F.col(value), w))
-        .withColumn(sd, stddev_over(F.col(value), w))
-        .withColumn(up, F.col(ma) + F.lit(k) * F.col(sd))
-        .withColumn(low, F.col(ma) - F.lit(k) * F.col(sd))
-    )
+    found = bollinger_frames(df, value, keys, order, {"": preceding}, k)
+    return found.withColumnsRenamed(dict(zip(("ma_", "sd_", "upper_", "lower_"), names, strict=True)))
 
 
 def bollinger_frames(
@@ -85,16 +128,8 @@ def bollinger_frames(
     frames: dict[str, int],
     k: float = 2.0,
 ) -> DataFrame:
-    """Mean, deviation and both bands for several frame sizes in one pass.
-
-    Window expressions that share partitioning and ordering run in one
-    Window operator after one sort, whatever their frame sizes.
-    """
-    cols = []
-    for suffix, preceding in frames.items():
-        w = _window(keys, order, preceding)
-        cols += [mean_over(F.col(value), w).alias(f"ma_{suffix}"), stddev_over(F.col(value), w).alias(f"sd_{suffix}")]
-    out = df.select("*", *cols)
+    """Mean, deviation and both bands for several frame sizes in one pass."""
+    out = trailing_moments(df, value, keys, order, frames)
     for suffix in frames:
         ma, sd = F.col(f"ma_{suffix}"), F.col(f"sd_{suffix}")
         out = out.withColumn(f"upper_{suffix}", ma + F.lit(k) * sd).withColumn(f"lower_{suffix}", ma - F.lit(k) * sd)

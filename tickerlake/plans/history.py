@@ -280,7 +280,9 @@ def landed_samples(pts: DataFrame, quotes: DataFrame) -> DataFrame:
     series, the first scrape of a minute counting, then the smaller value.
     """
     stored = indicator_samples(history(pts), keep=("snapshot_ts", "days"))
-    stored = stored.groupBy("metric", "symbol", "ts_s").agg(F.min_by("value", F.struct("snapshot_ts", -F.col("days"))).alias("value"))
+    # the minute, then the days from many to few, as one number: a plain number is compared in a hash table, a struct needs a sort
+    turn = F.expr("unix_seconds(snapshot_ts) div 60 * 2147483648 - coalesce(days, 2147483647)")
+    stored = stored.groupBy("metric", "symbol", "ts_s").agg(F.min_by("value", turn).alias("value"))
     live = normalize_quotes(quotes, keep=("extraction_time",))
     live = live.groupBy("metric", "symbol", "ts_s").agg(F.min(F.struct("extraction_time", "value")).getField("value").alias("value"))
     return stored.unionByName(live)
