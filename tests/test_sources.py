@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerlake.plans import feed
 from tickerlake.sources import payloads as P
 from tickerlake.sources import quotes as Q
-from tickerlake.sources.history import read_parquet_snapshots
+from tickerlake.sources.history import history, read_parquet_snapshots
 
 # Made-up quote page for the test: a header row, a full row, a short row, entities and padding.
 PAGE = """<html><body><table class="other">no</table>
@@ -140,3 +140,13 @@ def test_snapshot_paths_keep_their_names(spark, tmp_path):
     spark.createDataFrame([(1000, 2.0)], "timestamp long, price double").write.parquet(str(folder))
     path = read_parquet_snapshots(spark, [str(folder)]).first().file_path
     assert path.split("/")[-2] == folder.name
+
+
+def test_history_reads_each_snapshot_name_once(spark):
+    good, bad = "/h/price_90_days_A B_2025-07-01_03-00.parquet/p", "/h/price_90_days_A_2025-13-01_03-00.parquet/p"
+    rows = [(path, t, float(t), None) for path in (good, bad, None) for t in (1000, 2000, 2000)]
+    got = history(spark.createDataFrame(rows, "file_path string, timestamp long, price double, volume double"))
+    assert sorted((r.symbol, r.days, r.ts_s, r.value) for r in got.collect()) == [("A B", 90, 1, 1000.0), ("A B", 90, 2, 2000.0)]
+    # the pattern is tested on distinct names, which are then joined to the points
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.index("Join") < plan.index("RLIKE")

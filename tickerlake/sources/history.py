@@ -102,10 +102,11 @@ def history(
     map-side by the ``(name, ts_ms)`` aggregation before anything is
     shuffled, so even a snapshot repeated many times sends each point once.
     The deduplicated rows are then hash-partitioned by directory name with
-    an explicit partition count; name parsing and any per-snapshot window
-    run inside that partitioning, in parallel. A snapshot holds at most a
-    few thousand points (one fetch), so no partition grows with the
-    history, and a hot asset's many snapshots spread over all tasks.
+    an explicit partition count; any per-snapshot window runs inside that
+    partitioning, in parallel. Each distinct name is parsed once and joined
+    to its points. A snapshot holds at most a few thousand points (one
+    fetch), so no partition grows with the history, and a hot asset's many
+    snapshots spread over all tasks.
 
     ``names`` (a column ``name``) optionally restricts the read to those
     snapshots before the shuffle.
@@ -122,12 +123,14 @@ def history(
     named = named.select("name", "ts_ms", value.alias("value"))
     if names is not None:
         named = named.join(names.select("name").distinct(), "name", "left_semi")
-    deduped = named.groupBy("name", "ts_ms").agg(F.min("value").alias("value"), F.count(F.lit(1)).alias("_copies"))
+    deduped = named.groupBy("name", "ts_ms").agg(F.min("value").alias("value"))
     deduped = deduped.repartition(shuffle_partitions(points.sparkSession), "name")
-    parsed = with_history_identity(deduped, "name", tuple(extensions))
-    # Reading the aggregate ``_copies`` keeps the name test above the
-    # aggregation, where it runs on deduplicated rows in parallel tasks.
-    parsed = parsed.where(F.when(F.col("_copies") > 0, F.col("snapshot_ts")).isNotNull())
+    per_name = named.groupBy("name").agg(F.count(F.lit(1)).alias("_rows"))
+    snapshots = with_history_identity(per_name, "name", tuple(extensions))
+    # Reading the aggregate ``_rows`` keeps the name test above the
+    # aggregation, where it runs once for each snapshot.
+    snapshots = snapshots.where(F.when(F.col("_rows") > 0, F.col("snapshot_ts")).isNotNull())
+    parsed = deduped.join(snapshots.select("name", *SNAPSHOT_ID), "name")
     return parsed.select("name", *SNAPSHOT_ID, "ts_ms", millis_to_seconds("ts_ms").alias("ts_s"), "value")
 
 
